@@ -22,7 +22,7 @@ def _col(c) -> Column:
 def parse_yyyymmdd(col) -> Column:
     """Date for exactly eight digits naming a real calendar day as yyyyMMdd, else null."""
     c = _col(col)
-    return F.when(c.rlike(YYYYMMDD_SHAPE), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(YYYYMMDD_SHAPE), F.try_to_date(c, "yyyyMMdd"))
 
 
 def parse_datetime(col) -> Column:
