@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.schemas import TABLES
@@ -21,10 +23,19 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def stream_path(path: str) -> str:
+    """A path the file stream source accepts: a table folder as is, a single local file as a
+    glob matching only that file (the source needs a folder or a pattern to list)."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
 def load_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream: every Parquet file in its folder is new input."""
+    """Read table ``name`` as a file stream: every Parquet file of the table is new input."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(stream_path(table_path(folder, name)))
