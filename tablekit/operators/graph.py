@@ -65,7 +65,7 @@ def _label(prefix: str = "") -> Column:
                     F.col(prefix + "seq").alias("seq"))
 
 
-def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
+def shortest_paths(graph: Graph, source, max_hops: int = 20, check_every: int = 2) -> DataFrame:
     """Best route from ``source`` to every vertex reachable within ``max_hops`` edges.
 
     Returns ``(id, name, cost long, hops int, path string)``. Routes compare by least total
@@ -77,16 +77,21 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
     in round r-1, keeps the minimum candidate per destination (combined before the shuffle),
     and merges it into the labels on strict improvement. The search does not stop when some
     target is first reached, since a later, longer route through zero-weight edges can be
-    cheaper; it stops when no label changes or after ``max_hops`` rounds. Labels are
-    checkpointed to the shared checkpoint folder every round, so the plan stays small and a
-    lost executor only repeats the current round.
+    cheaper; it stops when no label changes (tested every ``check_every`` rounds; a round with
+    nothing to relax changes nothing) or after ``max_hops`` rounds. Labels are checkpointed to
+    the shared checkpoint folder every round, which cuts the lineage, so the plan stays small
+    and a lost executor repeats only the current round.
     """
     spark = graph.vertices.sparkSession
     checkpoint_root(spark)
     names = graph.vertices.select(F.col("id").alias("dst"), F.col("name").alias("dst_name"))
+    # Edges are hash-partitioned by source once and cached, so each round's join shuffles only
+    # the (small) frontier, never the edge list again.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = (graph.edges.select("src", "dst", F.col("weight").cast("long").alias("weight"))
              .join(names, "dst", "left")
              .withColumn("dst_name", F.coalesce("dst_name", F.lit("")))
+             .repartition(partitions, "src")
              .persist())
     labels = (graph.vertices.where(F.col("id") == F.lit(source))
               .select("id", "name",
@@ -95,7 +100,7 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
                       F.lit(True).alias("changed"))
               .checkpoint())
     try:
-        for _ in range(max_hops):
+        for round_no in range(1, max_hops + 1):
             frontier = labels.where("changed").drop("changed", "name")
             step = frontier.join(edges, frontier["id"] == edges["src"], "inner").select(
                 F.col("dst").alias("id"),
@@ -118,7 +123,7 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
                 *[F.when(better, F.col(c)).otherwise(F.col("old_" + c)).alias(c)
                   for c in ("name", "cost", "hops", "seq", "path")],
                 better.alias("changed")).checkpoint()
-            if labels.where("changed").isEmpty():
+            if round_no % check_every == 0 and labels.where("changed").isEmpty():
                 break
         return labels.select("id", "name", "cost", F.col("hops").cast("int").alias("hops"), "path")
     finally:
