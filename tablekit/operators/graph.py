@@ -42,6 +42,11 @@ def complete_vertices(vertices: DataFrame, edges: DataFrame, defaults: dict) ->
     return vertices.unionByName(filler)
 
 
+def count_vertices(graph: Graph, predicate: Column, name: str = "vertices") -> DataFrame:
+    """One-row count of the vertices whose attributes match ``predicate``."""
+    return graph.vertices.where(predicate).agg(F.count(F.lit(1)).alias(name))
+
+
 def in_degrees(edges: DataFrame, name: str = "in_degree") -> DataFrame:
     """Incoming edges per vertex (parallel edges counted); vertices with none are absent."""
     return edges.groupBy("dst").agg(F.count(F.lit(1)).alias(name))

@@ -56,11 +56,18 @@ def test_route_hand_cases(spark, hand_network):
     assert rail.rail_route(stations, links, 1, 4, max_hops=2).collect() == []
 
 
-def test_in_degrees_people_graph(spark):
-    from tablekit.operators.graph import in_degrees
-    edges = spark.createDataFrame([(3, 7), (5, 3), (2, 5), (5, 7)], "src long, dst long")
+def test_people_graph_roles_and_in_degrees(spark):
+    from tablekit.operators.graph import complete_vertices, count_vertices, in_degrees
+    # A made-up people graph: four people, one of them the chief, and who reports to whom.
+    people = spark.createDataFrame([(3, "ann", "student"), (7, "bo", "postdoc"), (5, "cy", "chief"),
+                                    (2, "di", "professor")], "id long, name string, pos string")
+    edges = spark.createDataFrame([(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague"),
+                                   (5, 7, "pi"), (5, 9, "mentor")], "src long, dst long, relation string")
+    g = Graph(complete_vertices(people, edges, {"name": "", "pos": "missing"}), edges)
+    assert count_vertices(g, F.col("pos") == "chief").first().vertices == 1
+    assert {r.id for r in g.vertices.where(F.col("pos") == "missing").collect()} == {9}
     got = {r.dst: r.in_degree for r in in_degrees(edges).collect()}
-    assert got == {3: 1, 5: 1, 7: 2}
+    assert got == {3: 1, 5: 1, 7: 2, 9: 1}
 
 
 def _brute_force(n, edges, source, max_hops, names):
