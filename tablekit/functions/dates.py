@@ -25,6 +25,13 @@ def parse_yyyymmdd(col) -> Column:
     return F.when(c.rlike(YYYYMMDD_SHAPE), F.try_to_date(c, "yyyyMMdd"))
 
 
+def parse_date(col, fmt: str = "yyyyMMdd", strict: bool = True) -> Column:
+    """Date parsed with ``fmt``. ``strict``: a line that does not parse fails the job (ANSI
+    ``to_date``); otherwise it becomes null, for jobs that count or quarantine bad lines."""
+    c = _col(col)
+    return F.to_date(c, fmt) if strict else F.try_to_date(c, fmt)
+
+
 def parse_datetime(col) -> Column:
     """``timestamp_ntz`` for text exactly `yyyy-MM-dd HH:mm:ss` naming a real clock time, else null.
 

@@ -42,6 +42,14 @@ def complete_vertices(vertices: DataFrame, edges: DataFrame, defaults: dict) ->
     return vertices.unionByName(filler)
 
 
+def build_graph(vertices: DataFrame, edges: DataFrame, defaults: dict) -> Graph:
+    """A graph whose vertex table covers every edge endpoint; ``defaults`` fill missing vertices.
+
+    Vertex rows repeated with the same id collapse to one; parallel edges stay.
+    """
+    return Graph(complete_vertices(vertices.dropDuplicates(["id"]), edges, defaults), edges)
+
+
 def count_vertices(graph: Graph, predicate: Column, name: str = "vertices") -> DataFrame:
     """One-row count of the vertices whose attributes match ``predicate``."""
     return graph.vertices.where(predicate).agg(F.count(F.lit(1)).alias(name))

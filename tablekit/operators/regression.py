@@ -6,6 +6,7 @@ matrix; the solve happens on the driver over (p+1) x (p+1) numbers, whatever the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -40,19 +41,33 @@ class CrossProducts:
     xtx: np.ndarray
     xty: np.ndarray
     rows: int
+    yty: float = 0.0
 
+    def __add__(self, other: CrossProducts) -> CrossProducts:
+        return CrossProducts(self.terms, self.xtx + other.xtx, self.xty + other.xty,
+                             self.rows + other.rows, self.yty + other.yty)
 
-def normal_equations(df: DataFrame, features: Sequence[str], label: str) -> CrossProducts:
-    """``X'X`` and ``X'y`` with an intercept column, from one aggregation pass."""
+    def sse(self, fit: LinearFit) -> float:
+        """Sum of squared errors of ``fit`` over these rows: y'y - 2 w'X'y + w'X'X w."""
+        idx = [0] + [self.terms.index(f) for f in fit.features]
+        w = np.array([fit.intercept] + list(fit.weights))
+        a, b = self.xtx[np.ix_(idx, idx)], self.xty[idx]
+        return max(0.0, float(self.yty - 2.0 * w @ b + w @ a @ w))
+
+
+def _cross_product_aggs(features: Sequence[str], label: str) -> list[Column]:
     terms = ["1"] + list(features)
     cols = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
     y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y * y).alias("yy")]
     for i in range(len(terms)):
         for j in range(i, len(terms)):
             aggs.append(F.sum(cols[i] * cols[j]).alias(f"xx_{i}_{j}"))
         aggs.append(F.sum(cols[i] * y).alias(f"xy_{i}"))
-    row = df.agg(*aggs).first()
+    return aggs
+
+
+def _cross_products(row, terms: list[str]) -> CrossProducts:
     p = len(terms)
     xtx = np.zeros((p, p))
     xty = np.zeros(p)
@@ -60,7 +75,52 @@ def normal_equations(df: DataFrame, features: Sequence[str], label: str) -> Cros
         for j in range(i, p):
             xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
         xty[i] = row[f"xy_{i}"] or 0.0
-    return CrossProducts(terms, xtx, xty, int(row["n"]))
+    return CrossProducts(terms, xtx, xty, int(row["n"]), float(row["yy"] or 0.0))
+
+
+def normal_equations(df: DataFrame, features: Sequence[str], label: str) -> CrossProducts:
+    """``X'X``, ``X'y`` and ``y'y`` with an intercept column, from one aggregation pass."""
+    row = df.agg(*_cross_product_aggs(features, label)).first()
+    return _cross_products(row, ["1"] + list(features))
+
+
+def normal_equations_by(df: DataFrame, group: str, features: Sequence[str],
+                        label: str) -> dict[object, CrossProducts]:
+    """Cross products per value of ``group`` (e.g. a fold number), from one aggregation pass.
+
+    The result has one small row per group; partial sums are combined before the shuffle.
+    """
+    rows = df.groupBy(group).agg(*_cross_product_aggs(features, label)).collect()
+    terms = ["1"] + list(features)
+    return {r[group]: _cross_products(r, terms) for r in rows}
+
+
+def cross_validate(folds: dict[object, CrossProducts], candidates: dict[str, Sequence[str]]
+                   ) -> dict[str, float]:
+    """Mean validation RMSE per candidate feature set, exactly, from per-fold cross products.
+
+    For each fold, the candidate is solved on the other folds' summed cross products and its
+    squared error on the held-out fold follows from that fold's cross products. Least squares
+    without regularisation is unchanged by rescaling features, so scaled candidates score the
+    same as unscaled ones.
+    """
+    keys = sorted(folds)
+    total = None
+    for k in keys:
+        total = folds[k] if total is None else total + folds[k]
+    scores = {}
+    for name, cols in candidates.items():
+        errors = []
+        for k in keys:
+            fit = solve_least_squares(total + _negate(folds[k]), cols)
+            held = folds[k]
+            errors.append(math.sqrt(held.sse(fit) / held.rows) if held.rows else 0.0)
+        scores[name] = float(np.mean(errors))
+    return scores
+
+
+def _negate(cp: CrossProducts) -> CrossProducts:
+    return CrossProducts(cp.terms, -cp.xtx, -cp.xty, -cp.rows, -cp.yty)
 
 
 def solve_least_squares(cp: CrossProducts, features: Sequence[str] | None = None) -> LinearFit:

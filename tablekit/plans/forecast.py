@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit.functions.features import weekend_flag
-from tablekit.operators.regression import (fit_linear, fold_of, normal_equations,
+from tablekit.operators.regression import (cross_validate, fit_linear, fold_of,
+                                           normal_equations, normal_equations_by,
                                            solve_least_squares, split_side)
 from tablekit.operators.relational import join_small
 from tablekit.sources.tables import load
@@ -64,7 +65,8 @@ def weather_weekend_flags(weather: DataFrame) -> DataFrame:
 def labelled_rows(weather: DataFrame, sales: DataFrame) -> DataFrame:
     """``(shop_id, date, label, avg_temp, rainfall, weekend, total_snowfall)`` complete rows."""
     days = weather_days(weather).select("date", "avg_temp", "rainfall", "weekend", "total_snowfall")
-    takings = sales.dropDuplicates(KEY).select("shop_id", "date", F.col("sale").alias("label"))
+    # Rows sharing (shop_id, date) are exact copies: removing duplicate rows keeps one of each.
+    takings = sales.select("shop_id", "date", F.col("sale").alias("label")).distinct()
     joined = join_small(takings, days, "date", "inner")
     return joined.dropna(subset=["label"] + FEATURES + ["total_snowfall"])
 
@@ -183,13 +185,40 @@ def sales_regression(weather: DataFrame, sales: DataFrame, max_iter: int = 20,
 
 
 def tuned_sales_forecast(weather: DataFrame, sales: DataFrame, folds: int = 3,
-                         seed: int = SEED, parallelism: int = 4) -> DataFrame:
+                         seed: int = SEED) -> DataFrame:
     """``(describe, feature_set, prediction)`` from the cross-validated choice of feature set.
 
-    Candidates: each feature set with each iteration limit; features scaled by the sample
-    deviation without centring; least squares with an intercept. The fold of a row is fixed by
-    a hash of its key. The best candidate by mean RMSE is refitted on all rows and forecasts
-    the scenarios.
+    Candidates are the two feature sets (each also under iteration limits 5, 10 and 15, which an
+    exact least-squares solve makes identical), scaled by the sample deviation without centring,
+    fitted by least squares with an intercept. The fold of a row is fixed by a hash of its key.
+
+    The whole search is one pass over the rows: cross products per fold (one small row per
+    fold) give every candidate's fit on the other folds and its exact error on the held-out
+    fold; scaling does not change least-squares predictions. The set with the lowest mean RMSE
+    is refitted on all rows (the sum of the folds) and forecasts the scenarios.
+    """
+    rows = labelled_rows(weather, sales).withColumn("fold", fold_of(KEY, folds, seed))
+    per_fold = normal_equations_by(rows, "fold", FEATURE_SETS["with_snow"], "label")
+    scores = cross_validate(per_fold, SEARCH_SETS)
+    chosen = min(SEARCH_SETS, key=lambda name: (scores[name], name))
+    everything = None
+    for cp in per_fold.values():
+        everything = cp if everything is None else everything + cp
+    fit = solve_least_squares(everything, FEATURE_SETS[chosen])
+    out = [(d, chosen, fit.predict(v[: len(fit.features)])) for d, v in SNOW_SCENARIOS]
+    return rows.sparkSession.createDataFrame(
+        out, "describe string, feature_set string, prediction double")
+
+
+def tuned_sales_forecast_pipeline(weather: DataFrame, sales: DataFrame, folds: int = 3,
+                         seed: int = SEED, parallelism: int = 4) -> DataFrame:
+    """``tuned_sales_forecast`` as a ``pyspark.ml`` model search.
+
+    A ``Pipeline`` (VectorAssembler, StandardScaler without centring, LinearRegression) searched
+    by ``CrossValidator`` over both feature sets and each iteration limit, with the fold of a row
+    fixed by a hash of its key; the best candidate is refitted on all rows. This fits every
+    candidate on every fold (18 fits plus the refit), each a pass over the cached rows; use it
+    when the candidates are not plain least squares.
     """
     spark = weather.sparkSession
     rows = (labelled_rows(weather, sales)

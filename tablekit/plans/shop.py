@@ -4,8 +4,9 @@
 ``time`` is text that is only trusted when it is exactly ``yyyy-MM-dd HH:mm:ss``, and ``sold``
 may be negative (a return). ``products`` is the catalog as exported: ids and prices are text.
 
-Plan shape used throughout: copies are removed with one shuffle on ``id`` (ids spread evenly,
-so a product holding a large share of sales does not land in one task), and every per-product
+Plan shape used throughout: copies are removed with one hash aggregate keyed by the whole
+record (ids are unique per record, so the shuffle spreads evenly even when one product holds a
+large share of sales, and copies inside a task collapse before it), and every per-product
 aggregate combines partial sums before its shuffle. The catalog is a small dimension joined by
 a size-checked broadcast.
 """
@@ -27,8 +28,14 @@ from tablekit.sources.tables import load
 # ---------------------------------------------------------------- building blocks
 
 def distinct_records(sales: DataFrame) -> DataFrame:
-    """One row per sale ``id``; rows sharing an id are copies, so any one stands for all."""
-    return sales.dropDuplicates(["id"])
+    """One row per sale ``id``.
+
+    Rows sharing an id are exact copies, so removing duplicate rows leaves one per id. This
+    plans as a hash aggregate on all columns with map-side combining (copies within a task
+    collapse before the shuffle); ``dropDuplicates(["id"])`` would keep ``first()`` of the text
+    columns, which forces a sort-based aggregate over the whole table.
+    """
+    return sales.distinct()
 
 
 def with_month(sales: DataFrame) -> DataFrame:
@@ -51,6 +58,23 @@ def catalog(products: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def checked_records(sales: DataFrame) -> DataFrame:
+    """Distinct records with ``sold_at``, ``month`` and the first failing ``reason`` (null if valid).
+
+    Reasons in order: ``bad_time`` (not an exact, real ``yyyy-MM-dd HH:mm:ss``), ``null_product``,
+    ``null_sold``.
+    """
+    return with_month(distinct_records(sales)).withColumn(
+        "reason",
+        F.when(F.col("sold_at").isNull(), F.lit("bad_time"))
+         .when(F.col("product").isNull(), F.lit("null_product"))
+         .when(F.col("sold").isNull(), F.lit("null_sold")))
+
+
+VALID_COLUMNS = ["id", "sold_at", "month", "product", "sold"]
+QUARANTINE_COLUMNS = ["id", "time", "product", "sold", "reason"]
+
+
 def clean_shop_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split sale records into ``(valid, quarantine)``.
 
@@ -58,28 +82,36 @@ def clean_shop_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     and sold are present - ``(id, sold_at timestamp_ntz, month, product, sold)``.
     quarantine: the other records, one per id, with the first failing ``reason``.
     """
-    checked = with_month(distinct_records(sales)).withColumn(
-        "reason",
-        F.when(F.col("sold_at").isNull(), F.lit("bad_time"))
-         .when(F.col("product").isNull(), F.lit("null_product"))
-         .when(F.col("sold").isNull(), F.lit("null_sold")))
-    valid = (checked.where(F.col("reason").isNull())
-             .select("id", "sold_at", "month", "product", "sold"))
-    quarantine = (checked.where(F.col("reason").isNotNull())
-                  .select("id", "time", "product", "sold", "reason"))
+    checked = checked_records(sales)
+    valid = checked.where(F.col("reason").isNull()).select(*VALID_COLUMNS)
+    quarantine = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     return valid, quarantine
 
 
-def write_clean_shop_sales(sales: DataFrame, valid_path: str, quarantine_path: str,
-                           mode: str = "overwrite") -> DataFrame:
-    """Write the valid records and the quarantine as Parquet tables; return the valid table read back.
+def write_clean_shop_sales(sales: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Validate once and write one Parquet table partitioned by ``outcome``; return the valid rows.
 
-    Reading the written table back cuts the lineage, so later jobs start from the clean table.
+    ``<path>/outcome=valid`` holds the valid records and ``<path>/outcome=quarantine`` the
+    rejected ones with their reason, so the sales are de-duplicated and checked in a single
+    pass. The returned table is read back from the valid partition only (partition pruning),
+    which also cuts the lineage for later jobs.
     """
-    valid, quarantine = clean_shop_sales(sales)
-    quarantine.write.mode(mode).parquet(quarantine_path)
-    valid.write.mode(mode).parquet(valid_path)
-    return valid.sparkSession.read.parquet(valid_path)
+    checked = checked_records(sales).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine")))
+    (checked.select(*VALID_COLUMNS, "time", "reason", "outcome")
+     .write.mode(mode).partitionBy("outcome").parquet(path))
+    return read_clean_shop_sales(sales.sparkSession, path)
+
+
+def read_clean_shop_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The valid records of a ``write_clean_shop_sales`` table."""
+    return spark.read.parquet(path).where(F.col("outcome") == "valid").select(*VALID_COLUMNS)
+
+
+def read_sales_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected records of a ``write_clean_shop_sales`` table, with their reason."""
+    return (spark.read.parquet(path).where(F.col("outcome") == "quarantine")
+            .select(*QUARANTINE_COLUMNS))
 
 
 def product_units_by_month(sales: DataFrame) -> DataFrame:
@@ -192,8 +224,7 @@ def steady_sellers_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_shop_sales_at(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "clean-shop-sales")
-    return write_clean_shop_sales(load(spark, folder, "shop_sales"),
-                                  f"{out}/valid", f"{out}/quarantine")
+    return write_clean_shop_sales(load(spark, folder, "shop_sales"), out)
 
 
 def product_units_by_month_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,3 +126,34 @@ def test_collinear_features_fail(spark):
     df = spark.createDataFrame([(float(i), 2.0 * i, float(i * i)) for i in range(10)], "a double, b double, label double")
     with pytest.raises(ValueError):
         fit_linear(df, ["a", "b"], "label")
+
+
+def test_one_pass_search_matches_pipeline_search(spark, labelled):
+    weather, sales, _ = labelled
+    fast = {r.describe: (r.feature_set, r.prediction)
+            for r in forecast.tuned_sales_forecast(weather, sales).collect()}
+    slow = {r.describe: (r.feature_set, r.prediction)
+            for r in forecast.tuned_sales_forecast_pipeline(weather, sales).collect()}
+    assert fast.keys() == slow.keys()
+    for k in fast:
+        assert fast[k][0] == slow[k][0]
+        assert math.isclose(fast[k][1], slow[k][1], rel_tol=1e-6)
+
+
+def test_cross_validation_scores_match_numpy(spark, labelled):
+    from tablekit.operators.regression import cross_validate, fold_of, normal_equations_by
+    weather, sales, _ = labelled
+    rows = forecast.labelled_rows(weather, sales).withColumn("fold", fold_of(forecast.KEY, 3, 11))
+    per_fold = normal_equations_by(rows, "fold", forecast.FEATURE_SETS["with_snow"], "label")
+    scores = cross_validate(per_fold, forecast.FEATURE_SETS)
+    data = rows.collect()
+    for name, cols in forecast.FEATURE_SETS.items():
+        errors = []
+        for k in range(3):
+            train = [r for r in data if r.fold != k]
+            test = [r for r in data if r.fold == k]
+            w, _ = _numpy_fit(train, cols)
+            x = np.array([[1.0] + [r[c] for c in cols] for r in test])
+            y = np.array([r.label for r in test])
+            errors.append(math.sqrt(float(np.mean((x @ w - y) ** 2))))
+        assert math.isclose(scores[name], float(np.mean(errors)), rel_tol=1e-7)

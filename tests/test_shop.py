@@ -70,3 +70,16 @@ def test_distinct_records_ignore_partitioning(spark, sf_small):
     a = shop.product_units_by_month(sales).orderBy("product", "month").collect()
     b = shop.product_units_by_month(sales.repartition(7, F.rand(3))).orderBy("product", "month").collect()
     assert a == b
+
+
+def test_clean_sales_table_has_both_outcomes(spark, scratch):
+    sales = spark.createDataFrame(
+        [(1, "2019-10-02 10:00:00", 1, 5), (1, "2019-10-02 10:00:00", 1, 5),
+         (2, "2019-10-02T10:00:00", 1, 5), (3, "2019-10-02 10:00:00", None, 5)],
+        schemas.SHOP_SALES)
+    path = f"{scratch}/clean"
+    valid = shop.write_clean_shop_sales(sales, path)
+    assert [tuple(r)[0] for r in valid.collect()] == [1]
+    assert "PartitionFilters" in valid._jdf.queryExecution().executedPlan().toString()
+    bad = {r.id: r.reason for r in shop.read_sales_quarantine(spark, path).collect()}
+    assert bad == {2: "bad_time", 3: "null_product"}

@@ -83,3 +83,13 @@ def test_column_functions_on_odd_values(spark):
     assert tuple(rows[2]) == (None, None, None, None, None, None)
     shifted = spark.range(1).select(offset_time("2019-10-01 00:00:00", F.lit(5000))).first()[0]
     assert shifted == "2019-10-01 01:23:20"
+
+
+def test_strict_date_parse_fails_on_bad_line(spark):
+    from tablekit.functions.dates import parse_date
+    good = spark.createDataFrame([("20191006",)], "d string")
+    assert good.select(parse_date("d")).first()[0] == dt.date(2019, 10, 6)
+    bad = spark.createDataFrame([("20191006",), ("20190230",)], "d string")
+    assert [r[0] for r in bad.select(parse_date("d", strict=False)).collect()] == [dt.date(2019, 10, 6), None]
+    with pytest.raises(Exception):
+        bad.select(parse_date("d")).collect()
