@@ -13,7 +13,7 @@ a size-checked broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import schemas
@@ -145,28 +145,34 @@ def steady_sellers(sales: DataFrame, products: DataFrame, first: str = "2019-10"
         (F.col("total_sold") * F.col("unit_price")).alias("total_value"))
 
 
-def next_month(month_col) -> F.Column:
-    """`yyyy-MM` of the calendar month after a `yyyy-MM` text."""
+def shift_month(month_col, months: int) -> F.Column:
+    """`yyyy-MM` of the calendar month ``months`` after a `yyyy-MM` text."""
     start = F.to_date(F.concat(month_col, F.lit("-01")), "yyyy-MM-dd")
-    return F.date_format(F.add_months(start, 1), "yyyy-MM")
+    return F.date_format(F.add_months(start, months), "yyyy-MM")
 
 
 def monthly_steady_sellers(sales: DataFrame, threshold: int = 50) -> DataFrame:
     """For each month m, products selling ``threshold``+ units in m and in the month after m.
 
-    ``(month, product, total_sold)``. The per-month table is small (products x months), and both
-    sides are filtered to qualifying rows before they are joined.
+    ``(month, product, total_sold)``. Monthly units are computed once. Each qualifying
+    (product, month) row is emitted twice, as month m's own units and as the following units of
+    the month before, and one aggregate per (product, month) pairs them: a single shuffle of the
+    small per-month table, no self-join that would scan the sales twice.
     """
     monthly = (product_units_by_month(sales)
                .where(F.col("product").isNotNull() & (F.col("units") >= threshold))
                .select("product", "month", "units"))
-    this = monthly.select("product", "month", "units",
-                          next_month(F.col("month")).alias("following"))
-    after = monthly.select("product", F.col("month").alias("following"),
-                           F.col("units").alias("units_next"))
-    return (this.join(after, ["product", "following"], "inner")
-            .select("month", "product",
-                    (F.col("units") + F.col("units_next")).cast("long").alias("total_sold")))
+    none = F.lit(None).cast("long")
+    roles = F.array(
+        F.struct(F.col("month").alias("m"), F.col("units").alias("own"), none.alias("following")),
+        F.struct(shift_month(F.col("month"), -1).alias("m"), none.alias("own"),
+                 F.col("units").alias("following")))
+    paired = (monthly.select("product", F.inline(roles))
+              .groupBy("product", "m")
+              .agg(F.max("own").alias("own"), F.max("following").alias("following"))
+              .where(F.col("own").isNotNull() & F.col("following").isNotNull()))
+    return paired.select(F.col("m").alias("month"), "product",
+                         (F.col("own") + F.col("following")).cast("long").alias("total_sold"))
 
 
 def units_per_product(sales: DataFrame) -> DataFrame:
