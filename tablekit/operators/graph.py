@@ -73,11 +73,6 @@ def subgraph(graph: Graph, edge_predicate: Column, vertex_predicate: Column | No
     return Graph(vertices, edges)
 
 
-def _label(prefix: str = "") -> Column:
-    return F.struct(F.col(prefix + "cost").alias("cost"), F.col(prefix + "hops").alias("hops"),
-                    F.col(prefix + "seq").alias("seq"))
-
-
 def shortest_paths(graph: Graph, source, max_hops: int = 20, check_every: int = 2) -> DataFrame:
     """Best route from ``source`` to every vertex reachable within ``max_hops`` edges.
 
@@ -87,8 +82,9 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20, check_every: int =
     of positive weight; zero-weight edges (transfers) add no name but still count as an edge.
 
     Hop-bounded Bellman-Ford: round r relaxes the out-edges of the vertices whose label changed
-    in round r-1, keeps the minimum candidate per destination (combined before the shuffle),
-    and merges it into the labels on strict improvement. The search does not stop when some
+    in round r-1 and reduces the old labels together with the new candidates to the minimum
+    per vertex in one aggregate (combined before the shuffle); a vertex changes only on strict
+    improvement. The search does not stop when some
     target is first reached, since a later, longer route through zero-weight edges can be
     cheaper; it stops when no label changes (tested every ``check_every`` rounds; a round with
     nothing to relax changes nothing) or after ``max_hops`` rounds. Labels are checkpointed to
@@ -123,19 +119,16 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20, check_every: int =
                 F.concat(F.col("seq"), F.array(F.col("dst"))).alias("seq"),
                 F.when(F.col("weight") > 0, F.concat_ws("->", F.col("path"), F.col("dst_name")))
                  .otherwise(F.col("path")).alias("path"))
-            best = (step.groupBy("id")
-                    .agg(F.min(F.struct("cost", "hops", "seq", "path", "name")).alias("b"))
-                    .select("id", "b.*"))
-            old = labels.drop("changed").select(
-                "id", *[F.col(c).alias("old_" + c) for c in ("name", "cost", "hops", "seq", "path")])
-            merged = best.join(old, "id", "full_outer")
-            better = F.col("old_cost").isNull() | (
-                F.col("cost").isNotNull() & (_label() < _label("old_")))
-            labels = merged.select(
-                "id",
-                *[F.when(better, F.col(c)).otherwise(F.col("old_" + c)).alias(c)
-                  for c in ("name", "cost", "hops", "seq", "path")],
-                better.alias("changed")).checkpoint()
+            # Old labels and new candidates meet in one aggregate per vertex. ``fresh`` sorts
+            # after the old label, so an old label wins a tie and only a strictly better
+            # candidate marks the vertex as changed.
+            old = labels.select("id", "name", "cost", "hops", "seq", "path",
+                                F.lit(False).alias("fresh"))
+            best = (old.unionByName(step.withColumn("fresh", F.lit(True)))
+                    .groupBy("id")
+                    .agg(F.min(F.struct("cost", "hops", "seq", "fresh", "path", "name")).alias("b")))
+            labels = best.select("id", "b.name", "b.cost", "b.hops", "b.seq", "b.path",
+                                 F.col("b.fresh").alias("changed")).checkpoint()
             if round_no % check_every == 0 and labels.where("changed").isEmpty():
                 break
         return labels.select("id", "name", "cost", F.col("hops").cast("int").alias("hops"), "path")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit import schemas
-from tablekit.functions.dates import month_text, parse_datetime
+from tablekit.functions.dates import parse_datetime
 from tablekit.functions.numbers import text_to_double, text_to_long
 from tablekit.operators.relational import join_small, top_k
 from tablekit.session import fresh_folder
@@ -27,21 +27,30 @@ from tablekit.sources.tables import load
 
 # ---------------------------------------------------------------- building blocks
 
-def distinct_records(sales: DataFrame) -> DataFrame:
-    """One row per sale ``id``.
+def distinct_records(sales: DataFrame, *cols) -> DataFrame:
+    """One row per sale ``id``, keeping ``cols`` (all columns when none are given; include ``id``).
 
     Rows sharing an id are exact copies, so removing duplicate rows leaves one per id. This
-    plans as a hash aggregate on all columns with map-side combining (copies within a task
-    collapse before the shuffle); ``dropDuplicates(["id"])`` would keep ``first()`` of the text
-    columns, which forces a sort-based aggregate over the whole table.
+    plans as a hash aggregate with map-side combining (copies within a task collapse before the
+    shuffle), and narrowing to the needed columns first keeps the shuffle small;
+    ``dropDuplicates(["id"])`` would keep ``first()`` of the text columns, which forces a
+    sort-based aggregate over the whole table.
     """
-    return sales.distinct()
+    return (sales.select(*cols) if cols else sales).distinct()
+
+
+def sale_month(time_col="time") -> F.Column:
+    """`yyyy-MM` of a valid sale time, else null. A valid time is exactly `yyyy-MM-dd HH:mm:ss`,
+    so its month is its first seven characters."""
+    t = F.col(time_col) if isinstance(time_col, str) else time_col
+    return F.when(parse_datetime(t).isNotNull(), F.substring(t, 1, 7))
 
 
 def with_month(sales: DataFrame) -> DataFrame:
     """Add ``sold_at`` (parsed time or null) and ``month`` (`yyyy-MM`, null when time is invalid)."""
     sold_at = parse_datetime("time")
-    return sales.withColumn("sold_at", sold_at).withColumn("month", month_text("sold_at"))
+    return sales.withColumn("sold_at", sold_at).withColumn(
+        "month", F.when(F.col("sold_at").isNotNull(), F.substring("time", 1, 7)))
 
 
 def catalog(products: DataFrame) -> DataFrame:
@@ -116,8 +125,8 @@ def read_sales_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def product_units_by_month(sales: DataFrame) -> DataFrame:
     """``(product, month, records, units)`` over distinct ids with a valid time."""
-    return (with_month(distinct_records(sales))
-            .where(F.col("month").isNotNull())
+    dated = sales.select("id", "product", "sold", sale_month("time").alias("month"))
+    return (distinct_records(dated.where(F.col("month").isNotNull()))
             .groupBy("product", "month")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("sold").alias("units")))
 
@@ -131,8 +140,9 @@ def steady_sellers(sales: DataFrame, products: DataFrame, first: str = "2019-10"
     conditional aggregate, so there is a single shuffle for the units.
     """
     in_months = (F.col("time").startswith(first + "-")) | (F.col("time").startswith(second + "-"))
-    units = (with_month(distinct_records(sales.where(in_months)))
-             .where(F.col("product").isNotNull() & F.col("month").isin(first, second))
+    dated = (sales.where(in_months & F.col("product").isNotNull())
+             .select("id", "product", "sold", sale_month("time").alias("month")))
+    units = (distinct_records(dated.where(F.col("month").isin(first, second)))
              .groupBy("product")
              .agg(F.sum(F.when(F.col("month") == first, F.col("sold"))).alias("u1"),
                   F.sum(F.when(F.col("month") == second, F.col("sold"))).alias("u2"))
@@ -177,8 +187,7 @@ def monthly_steady_sellers(sales: DataFrame, threshold: int = 50) -> DataFrame:
 
 def units_per_product(sales: DataFrame) -> DataFrame:
     """``(product, units)`` over distinct ids, whatever their time; null product dropped."""
-    return (distinct_records(sales)
-            .where(F.col("product").isNotNull())
+    return (distinct_records(sales.where(F.col("product").isNotNull()), "id", "product", "sold")
             .groupBy("product").agg(F.sum("sold").alias("units")))
 
 
@@ -201,7 +210,8 @@ def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
 def unknown_product_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     """``(product, records, units)`` for sales whose product is null or not in the catalog."""
     known = catalog(products).select(F.col("product").alias("known")).distinct()
-    records = distinct_records(sales).withColumn("product_l", F.col("product").cast("long"))
+    records = (distinct_records(sales, "id", "product", "sold")
+               .withColumn("product_l", F.col("product").cast("long")))
     unknown = join_small(records, known, records["product_l"] == known["known"], "left_anti")
     return (unknown.groupBy("product")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("sold").cast("long").alias("units")))
