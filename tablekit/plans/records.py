@@ -96,7 +96,7 @@ def mismatched_activity_runs(lines: DataFrame) -> DataFrame:
             .where(F.col("feature_lines") != F.col("label_lines")))
 
 
-def activity_training_set(lines: DataFrame) -> DataFrame:
+def activity_training_set(lines: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """``(run, position, label double, features array<double>)`` pairing lines by position.
 
     Blank lines are dropped and the rest numbered from 1 per file in line order; numbering is
@@ -104,8 +104,10 @@ def activity_training_set(lines: DataFrame) -> DataFrame:
     i-th label line by an equi-join on ``(run, position)``. Runs whose files differ in line
     count (or lack one file) give no rows. A field that is not a number fails the job.
     """
-    features = number_within_group(_run_files(lines, FEATURES_FILE), "file_name", "line_no")
-    labels = number_within_group(_run_files(lines, LABELS_FILE), "file_name", "line_no")
+    features = number_within_group(_run_files(lines, FEATURES_FILE), "file_name", "line_no",
+                                   chunk_rows=chunk_rows)
+    labels = number_within_group(_run_files(lines, LABELS_FILE), "file_name", "line_no",
+                                 chunk_rows=chunk_rows)
     matched = (run_line_counts(lines)
                .where(F.col("feature_lines") == F.col("label_lines"))
                .select("run"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablekit import schemas
 from tablekit.functions.dates import parse_datetime
 from tablekit.functions.numbers import text_to_double, text_to_long
-from tablekit.operators.relational import join_small, top_k
+from tablekit.operators.relational import join_small, running_max_before, top_k
 from tablekit.session import fresh_folder
 from tablekit.sources.files import read_csv_typed, write_csv
 from tablekit.sources.tables import load
@@ -232,6 +232,25 @@ def export_monthly_sales_csv(sales: DataFrame, path: str, month: str = "2019-10"
     return read_csv_typed(sales.sparkSession, path, schemas.SHOP_SALES, header=True)
 
 
+def late_sales_report(sales: DataFrame) -> DataFrame:
+    """``(month, records, late_records, max_delay_seconds)`` per month of valid, distinct records.
+
+    Ids rise with arrival, so a record arrived late when its time is earlier than the time of
+    some record with a smaller id. ``max_delay_seconds`` is the largest gap between that
+    earlier-arrived time and the late record's own time (null when no record is late).
+    """
+    valid = (distinct_records(sales, "id", "time")
+             .select("id", "time", parse_datetime("time").alias("sold_at"))
+             .where(F.col("sold_at").isNotNull()))
+    ordered = running_max_before(valid, "id", "sold_at", "latest_before")
+    delay = F.timestamp_diff("SECOND", F.col("sold_at"), F.col("latest_before"))
+    late = F.col("sold_at") < F.col("latest_before")
+    return (ordered.groupBy(F.substring("time", 1, 7).alias("month"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(late).alias("late_records"),
+                 F.max(F.when(late, delay)).alias("max_delay_seconds")))
+
+
 # ---------------------------------------------------------------- over a folder of tables
 
 def steady_sellers_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,6 +282,10 @@ def unknown_product_sales_at(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_product_sales(load(spark, folder, "shop_sales"), load(spark, folder, "products"))
 
 
+def late_sales_report_at(spark: SparkSession, folder: str) -> DataFrame:
+    return late_sales_report(load(spark, folder, "shop_sales"))
+
+
 def export_monthly_sales_csv_at(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "monthly-sales-csv")
     return export_monthly_sales_csv(load(spark, folder, "shop_sales"), out)
@@ -343,6 +366,19 @@ WHERE product IS NULL OR CAST(product AS BIGINT) NOT IN (SELECT product FROM {_C
 GROUP BY product
 """
 
+LATE_SALES_REPORT_SQL = f"""
+WITH v AS (
+  SELECT id, time, strptime(time, '%Y-%m-%d %H:%M:%S') AS sold_at
+  FROM (SELECT DISTINCT id, time FROM shop_sales) s WHERE {_VALID_TIME}),
+o AS (
+  SELECT *, max(sold_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM v)
+SELECT substr(time, 1, 7) AS month, count(*) AS records,
+       count(*) FILTER (WHERE sold_at < latest_before) AS late_records,
+       max(CASE WHEN sold_at < latest_before THEN date_diff('second', sold_at, latest_before) END) AS max_delay_seconds
+FROM o GROUP BY 1
+"""
+
 EXPORT_MONTHLY_SALES_CSV_SQL = f"""
 SELECT id, time, product, sold FROM shop_sales
 WHERE starts_with(time, '2019-10-') AND {_VALID_TIME}

@@ -141,3 +141,35 @@ def test_numbering_is_chunk_independent(spark):
     df = spark.range(1, 2001).select(F.lit("f").alias("g"), (F.col("id") * 3).alias("n"))
     a = number_within_group(df, "g", "n", chunk_rows=7).orderBy("n").collect()
     assert [r.position for r in a] == list(range(1, 2001))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_activity_pairing_equals_brute_force(spark, seed):
+    import random
+    rng = random.Random(seed)
+    rows, line_id = [], 0
+    for run in range(6):
+        n = rng.randint(1, 12)
+        x_lines = [" " + " ".join(str(rng.randint(-9, 9)) for _ in range(3)) for _ in range(n)]
+        y_lines = [str(rng.randint(1, 6)) for _ in range(n + (1 if run == 2 else 0))]
+        for name, body in ((f"activity/r{run}/X.txt", x_lines), (f"activity/r{run}/y.txt", y_lines)):
+            if run == 4 and name.endswith("y.txt"):
+                continue
+            content = list(body)
+            for _ in range(rng.randint(0, 3)):
+                content.insert(rng.randint(0, len(content)), rng.choice(["", "  ", "\t"]))
+            for no, text in enumerate(content, start=1):
+                line_id += 1
+                rows.append((line_id, name, no, text))
+    lines = spark.createDataFrame(rows, schemas.RECORD_LINES)
+    got = sorted(tuple(r) for r in records.activity_training_set(lines, chunk_rows=3).collect())
+
+    def kept(name):
+        return [t for (_, f, _, t) in sorted(rows, key=lambda r: (r[1], r[2])) if f == name and t.strip()]
+    want = []
+    for run in range(6):
+        xs, ys = kept(f"activity/r{run}/X.txt"), kept(f"activity/r{run}/y.txt")
+        if len(xs) == len(ys):
+            want += [(f"activity/r{run}", i + 1, float(int(y)), [float(v) for v in x.split()])
+                     for i, (x, y) in enumerate(zip(xs, ys))]
+    assert got == sorted(want)

@@ -20,6 +20,9 @@ SKIP = {
 }
 # Ranked top-k reports number their at most k rows in one task after the limit.
 RANKED_TOP_K = {"top_orders_at", "top_products_at", "embedding_analogy_at"}
+# Running maxima in id order keep one window over the per-chunk maxima (one row per million
+# ids) in a single task; every data row is windowed inside its own chunk.
+CHUNK_PREFIX = {"late_sales_report_at"}
 # The exact cosine search scores vector blocks in pandas by design.
 PANDAS_BLOCKS = {"nearest_embeddings_at"}
 
@@ -36,10 +39,10 @@ def test_plan_shape(spark, sf_small, name, job):
     assert "BatchEvalPython" not in plan
     if name not in PANDAS_BLOCKS:
         assert "ArrowEvalPython" not in plan and "FlatMapCoGroupsInPandas" not in plan
-    if name not in RANKED_TOP_K:
-        assert "SinglePartition" not in plan, plan
-    else:
+    if name in RANKED_TOP_K:
         assert "TakeOrderedAndProject" in plan
+    elif name not in CHUNK_PREFIX:
+        assert "SinglePartition" not in plan, plan
 
 
 def test_parquet_scans_are_pruned(spark, sf_small):

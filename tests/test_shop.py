@@ -18,6 +18,7 @@ CASES = [
     (shop.unknown_product_sales_at, shop.UNKNOWN_PRODUCT_SALES_SQL),
     (shop.clean_shop_sales_at, shop.CLEAN_SHOP_SALES_SQL),
     (shop.export_monthly_sales_csv_at, shop.EXPORT_MONTHLY_SALES_CSV_SQL),
+    (shop.late_sales_report_at, shop.LATE_SALES_REPORT_SQL),
 ]
 
 
@@ -83,3 +84,28 @@ def test_clean_sales_table_has_both_outcomes(spark, scratch):
     assert "PartitionFilters" in valid._jdf.queryExecution().executedPlan().toString()
     bad = {r.id: r.reason for r in shop.read_sales_quarantine(spark, path).collect()}
     assert bad == {2: "bad_time", 3: "null_product"}
+
+
+def test_running_max_before_equals_brute_force(spark):
+    import random
+
+    from tablekit.operators.relational import running_max_before
+    rng = random.Random(5)
+    rows = [(i * 3 + rng.randint(0, 2), rng.randint(0, 50)) for i in range(200)]
+    df = spark.createDataFrame(rows, "k long, v int")
+    got = {r.k: r.best for r in running_max_before(df, "k", "v", "best", chunk_rows=17).collect()}
+    for k, _ in rows:
+        earlier = [v for kk, v in rows if kk < k]
+        assert got[k] == (max(earlier) if earlier else None)
+
+
+def test_late_sales_hand_case(spark):
+    sales = spark.createDataFrame(
+        [(1, "2019-10-05 00:00:00", 1, 1), (2, "2019-10-06 00:00:00", 1, 1),
+         (3, "2019-10-05 12:00:00", 1, 1), (3, "2019-10-05 12:00:00", 1, 1),
+         (4, "2019-11-01 00:00:00", 1, 1), (5, "2019/10/01 00:00:00", 1, 1),
+         (6, "2019-10-31 23:59:59", 1, 1)],
+        schemas.SHOP_SALES)
+    got = {r.month: (r.records, r.late_records, r.max_delay_seconds)
+           for r in shop.late_sales_report(sales).collect()}
+    assert got == {"2019-10": (4, 2, 43200), "2019-11": (1, 0, None)}

@@ -93,3 +93,32 @@ def test_strict_date_parse_fails_on_bad_line(spark):
     assert [r[0] for r in bad.select(parse_date("d", strict=False)).collect()] == [dt.date(2019, 10, 6), None]
     with pytest.raises(Exception):
         bad.select(parse_date("d")).collect()
+
+
+def _python_datetime(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def test_parse_datetime_equals_python_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    digits = st.text("0123456789", min_size=1, max_size=3)
+    shaped = st.builds(lambda y, mo, d, h, mi, s, sep: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}",
+                       st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+                       st.integers(0, 61), st.integers(0, 61), st.sampled_from([" ", " ", "T", "  "]))
+    texts = st.lists(st.one_of(shaped, digits, st.just(""), st.none()), min_size=1, max_size=60)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [r[0] for r in df.select(parse_datetime("t")).collect()]
+        assert got == [_python_datetime(v) for v in values]
+
+    check()
