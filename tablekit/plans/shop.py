@@ -39,11 +39,28 @@ def distinct_records(sales: DataFrame, *cols) -> DataFrame:
     return (sales.select(*cols) if cols else sales).distinct()
 
 
-def sale_month(time_col="time") -> F.Column:
-    """`yyyy-MM` of a valid sale time, else null. A valid time is exactly `yyyy-MM-dd HH:mm:ss`,
-    so its month is its first seven characters."""
-    t = F.col(time_col) if isinstance(time_col, str) else time_col
-    return F.when(parse_datetime(t).isNotNull(), F.substring(t, 1, 7))
+def month_number(ts_col) -> F.Column:
+    """Months since year 0 (year * 12 + month - 1) of a timestamp; null stays null."""
+    ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def month_text_of(number_col) -> F.Column:
+    """`yyyy-MM` of a ``month_number``."""
+    n = F.col(number_col) if isinstance(number_col, str) else number_col
+    return F.format_string("%04d-%02d", F.floor(n / 12).cast("int"), (F.pmod(n, F.lit(12)) + 1).cast("int"))
+
+
+def records_by_id(sales: DataFrame) -> DataFrame:
+    """One row per id: ``(id, product, sold, month_no)``; ``month_no`` is null for invalid times.
+
+    Copies share every value, so ``max`` keeps the record's own values. All buffers are
+    fixed-width, so this is a hash aggregate with map-side combining, shuffled on the id alone;
+    the time is parsed once per row before it, and filters on ``month_no`` stay above it.
+    """
+    dated = sales.select("id", "product", "sold", month_number(parse_datetime("time")).alias("month_no"))
+    return dated.groupBy("id").agg(F.max("product").alias("product"), F.max("sold").alias("sold"),
+                                   F.max("month_no").alias("month_no"))
 
 
 def with_month(sales: DataFrame) -> DataFrame:
@@ -125,10 +142,11 @@ def read_sales_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def product_units_by_month(sales: DataFrame) -> DataFrame:
     """``(product, month, records, units)`` over distinct ids with a valid time."""
-    dated = sales.select("id", "product", "sold", sale_month("time").alias("month"))
-    return (distinct_records(dated.where(F.col("month").isNotNull()))
-            .groupBy("product", "month")
-            .agg(F.count(F.lit(1)).alias("records"), F.sum("sold").alias("units")))
+    return (records_by_id(sales)
+            .where(F.col("month_no").isNotNull())
+            .groupBy("product", "month_no")
+            .agg(F.count(F.lit(1)).alias("records"), F.sum("sold").alias("units"))
+            .select("product", month_text_of("month_no").alias("month"), "records", "units"))
 
 
 def steady_sellers(sales: DataFrame, products: DataFrame, first: str = "2019-10",
@@ -140,12 +158,12 @@ def steady_sellers(sales: DataFrame, products: DataFrame, first: str = "2019-10"
     conditional aggregate, so there is a single shuffle for the units.
     """
     in_months = (F.col("time").startswith(first + "-")) | (F.col("time").startswith(second + "-"))
-    dated = (sales.where(in_months & F.col("product").isNotNull())
-             .select("id", "product", "sold", sale_month("time").alias("month")))
-    units = (distinct_records(dated.where(F.col("month").isin(first, second)))
+    m1, m2 = (int(m[:4]) * 12 + int(m[5:7]) - 1 for m in (first, second))
+    units = (records_by_id(sales.where(in_months & F.col("product").isNotNull()))
+             .where(F.col("month_no").isin(m1, m2))
              .groupBy("product")
-             .agg(F.sum(F.when(F.col("month") == first, F.col("sold"))).alias("u1"),
-                  F.sum(F.when(F.col("month") == second, F.col("sold"))).alias("u2"))
+             .agg(F.sum(F.when(F.col("month_no") == m1, F.col("sold"))).alias("u1"),
+                  F.sum(F.when(F.col("month_no") == m2, F.col("sold"))).alias("u2"))
              .where((F.col("u1") >= threshold) & (F.col("u2") >= threshold))
              .select(F.col("product").cast("long").alias("product"),
                      (F.col("u1") + F.col("u2")).cast("long").alias("total_sold")))
@@ -155,33 +173,29 @@ def steady_sellers(sales: DataFrame, products: DataFrame, first: str = "2019-10"
         (F.col("total_sold") * F.col("unit_price")).alias("total_value"))
 
 
-def shift_month(month_col, months: int) -> F.Column:
-    """`yyyy-MM` of the calendar month ``months`` after a `yyyy-MM` text."""
-    start = F.to_date(F.concat(month_col, F.lit("-01")), "yyyy-MM-dd")
-    return F.date_format(F.add_months(start, months), "yyyy-MM")
-
-
 def monthly_steady_sellers(sales: DataFrame, threshold: int = 50) -> DataFrame:
     """For each month m, products selling ``threshold``+ units in m and in the month after m.
 
     ``(month, product, total_sold)``. Monthly units are computed once. Each qualifying
     (product, month) row is emitted twice, as month m's own units and as the following units of
-    the month before, and one aggregate per (product, month) pairs them: a single shuffle of the
-    small per-month table, no self-join that would scan the sales twice.
+    the month before (months are numbered, so the month before is one less), and one aggregate
+    per (product, month) pairs them: a single shuffle of the small per-month table, no
+    self-join that would scan the sales twice.
     """
-    monthly = (product_units_by_month(sales)
-               .where(F.col("product").isNotNull() & (F.col("units") >= threshold))
-               .select("product", "month", "units"))
+    monthly = (records_by_id(sales)
+               .where(F.col("month_no").isNotNull() & F.col("product").isNotNull())
+               .groupBy("product", "month_no").agg(F.sum("sold").alias("units"))
+               .where(F.col("units") >= threshold))
     none = F.lit(None).cast("long")
     roles = F.array(
-        F.struct(F.col("month").alias("m"), F.col("units").alias("own"), none.alias("following")),
-        F.struct(shift_month(F.col("month"), -1).alias("m"), none.alias("own"),
+        F.struct(F.col("month_no").alias("m"), F.col("units").alias("own"), none.alias("following")),
+        F.struct((F.col("month_no") - 1).alias("m"), none.alias("own"),
                  F.col("units").alias("following")))
     paired = (monthly.select("product", F.inline(roles))
               .groupBy("product", "m")
               .agg(F.max("own").alias("own"), F.max("following").alias("following"))
               .where(F.col("own").isNotNull() & F.col("following").isNotNull()))
-    return paired.select(F.col("m").alias("month"), "product",
+    return paired.select(month_text_of("m").alias("month"), "product",
                          (F.col("own") + F.col("following")).cast("long").alias("total_sold"))
 
 
@@ -239,16 +253,18 @@ def late_sales_report(sales: DataFrame) -> DataFrame:
     some record with a smaller id. ``max_delay_seconds`` is the largest gap between that
     earlier-arrived time and the late record's own time (null when no record is late).
     """
-    valid = (distinct_records(sales, "id", "time")
-             .select("id", "time", parse_datetime("time").alias("sold_at"))
+    valid = (sales.select("id", parse_datetime("time").alias("sold_at"))
+             .groupBy("id").agg(F.max("sold_at").alias("sold_at"))
              .where(F.col("sold_at").isNotNull()))
     ordered = running_max_before(valid, "id", "sold_at", "latest_before")
     delay = F.timestamp_diff("SECOND", F.col("sold_at"), F.col("latest_before"))
     late = F.col("sold_at") < F.col("latest_before")
-    return (ordered.groupBy(F.substring("time", 1, 7).alias("month"))
+    return (ordered.groupBy(month_number("sold_at").alias("month_no"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(late).alias("late_records"),
-                 F.max(F.when(late, delay)).alias("max_delay_seconds")))
+                 F.max(F.when(late, delay)).alias("max_delay_seconds"))
+            .select(month_text_of("month_no").alias("month"), "records", "late_records",
+                    "max_delay_seconds"))
 
 
 # ---------------------------------------------------------------- over a folder of tables
