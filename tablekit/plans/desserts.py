@@ -36,8 +36,9 @@ BANDED_MENU_PARTITIONED = T.StructType(BANDED_MENU.fields[1:] + BANDED_MENU.fiel
 
 
 def distinct_menu(menu: DataFrame) -> DataFrame:
-    """One row per ``menuId``; rows sharing a menuId are copies."""
-    return menu.dropDuplicates(["menuId"])
+    """One row per ``menuId``: rows sharing a menuId are exact copies, so removing duplicate
+    rows keeps one of each (a hash aggregate, unlike ``dropDuplicates`` on text columns)."""
+    return menu.distinct()
 
 
 def matched_lines(menu: DataFrame, orders: DataFrame) -> DataFrame:

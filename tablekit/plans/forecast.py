@@ -53,8 +53,8 @@ SNOW_SCENARIOS = [("Usually Day", (20.0, 20.0, 0.0, 0.0)), ("Weekend", (20.0, 20
 # ---------------------------------------------------------------- features
 
 def weather_days(weather: DataFrame) -> DataFrame:
-    """One row per weather date (rows sharing a date are copies), with the weekend flag."""
-    return weather.dropDuplicates(["date"]).withColumn("weekend", weekend_flag("day_of_week"))
+    """One row per weather date (rows sharing a date are exact copies), with the weekend flag."""
+    return weather.distinct().withColumn("weekend", weekend_flag("day_of_week"))
 
 
 def weather_weekend_flags(weather: DataFrame) -> DataFrame:

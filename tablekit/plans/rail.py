@@ -23,8 +23,9 @@ TRANSFER_LINE = -1
 
 
 def distinct_stations(stations: DataFrame) -> DataFrame:
-    """One row per ``station_cd``; repeated station rows are copies."""
-    return stations.dropDuplicates(["station_cd"])
+    """One row per ``station_cd``: repeated station rows are exact copies, so removing
+    duplicate rows keeps one of each."""
+    return stations.distinct()
 
 
 def two_way_link_edges(links: DataFrame) -> DataFrame:
