@@ -19,7 +19,7 @@ from tablekit.functions.dates import iso_weekday, parse_yyyymmdd
 from tablekit.functions.features import (activity_name, parse_label, parse_vector,
                                          try_parse_label)
 from tablekit.functions.text import is_blank
-from tablekit.operators.relational import number_within_group
+from tablekit.operators.relational import pair_by_position
 from tablekit.session import fresh_folder
 from tablekit.sources.tables import load
 
@@ -99,22 +99,16 @@ def mismatched_activity_runs(lines: DataFrame) -> DataFrame:
 def activity_training_set(lines: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     """``(run, position, label double, features array<double>)`` pairing lines by position.
 
-    Blank lines are dropped and the rest numbered from 1 per file in line order; numbering is
-    chunked so a very long file is not sorted by one task. The i-th feature line pairs with the
-    i-th label line by an equi-join on ``(run, position)``. Runs whose files differ in line
-    count (or lack one file) give no rows. A field that is not a number fails the job.
+    Blank lines are dropped and the rest numbered from 1 per run file in line order (chunked,
+    so a very long file is not sorted by one task); the i-th feature line pairs with the i-th
+    label line. Runs whose files differ in line count (or lack one file) give no rows. A field
+    that is not a number fails the job.
     """
-    features = number_within_group(_run_files(lines, FEATURES_FILE), "file_name", "line_no",
-                                   chunk_rows=chunk_rows)
-    labels = number_within_group(_run_files(lines, LABELS_FILE), "file_name", "line_no",
-                                 chunk_rows=chunk_rows)
-    matched = (run_line_counts(lines)
-               .where(F.col("feature_lines") == F.col("label_lines"))
-               .select("run"))
-    x = features.select("run", "position", parse_vector("value").alias("features"))
-    y = labels.select("run", "position", parse_label("value").alias("label"))
-    pairs = x.join(y, ["run", "position"], "inner").join(matched, "run", "left_semi")
-    return pairs.select("run", "position", "label", "features")
+    features = _run_files(lines, FEATURES_FILE).select("run", "line_no", "value")
+    labels = _run_files(lines, LABELS_FILE).select("run", "line_no", "value")
+    pairs = pair_by_position(features, labels, "run", "line_no", chunk_rows)
+    return pairs.select("run", "position", parse_label("right_value").alias("label"),
+                        parse_vector("left_value").alias("features"))
 
 
 def write_activity_training_set(lines: DataFrame, table_path: str, report_path: str,
