@@ -79,6 +79,27 @@ def weather_sales_features(weather: DataFrame, sales: DataFrame) -> DataFrame:
         "total_snowfall")
 
 
+def weekend_takings_uplift(weather: DataFrame, sales: DataFrame) -> DataFrame:
+    """``(shop_id, weekday_days, weekend_days, weekday_mean, weekend_mean, uplift)`` per shop.
+
+    Takings (copies once, non-null sale) joined to the day's weekend flag; days whose flag is
+    null are left out. ``uplift`` is the weekend mean over the weekday mean, null when either
+    mean is missing or the weekday mean is zero.
+    """
+    days = weather_days(weather).select("date", "weekend").where(F.col("weekend").isNotNull())
+    takings = (sales.select("shop_id", "date", "sale").distinct()
+               .where(F.col("sale").isNotNull()))
+    joined = join_small(takings, days, "date", "inner")
+    is_weekend = F.col("weekend") == 1.0
+    per_shop = joined.groupBy("shop_id").agg(
+        F.count_if(~is_weekend).alias("weekday_days"),
+        F.count_if(is_weekend).alias("weekend_days"),
+        F.avg(F.when(~is_weekend, F.col("sale"))).alias("weekday_mean"),
+        F.avg(F.when(is_weekend, F.col("sale"))).alias("weekend_mean"))
+    return per_shop.withColumn(
+        "uplift", F.try_divide(F.col("weekend_mean"), F.when(F.col("weekday_mean") != 0, F.col("weekday_mean"))))
+
+
 def feature_statistics(rows: DataFrame, cols=FEATURES) -> dict[str, tuple[float, float]]:
     """Mean and sample standard deviation per column, from one aggregation pass."""
     aggs = []
@@ -261,6 +282,10 @@ def weather_weekend_flags_at(spark: SparkSession, folder: str) -> DataFrame:
     return weather_weekend_flags(load(spark, folder, "weather_daily"))
 
 
+def weekend_takings_uplift_at(spark: SparkSession, folder: str) -> DataFrame:
+    return weekend_takings_uplift(*_tables(spark, folder))
+
+
 def weather_sales_features_at(spark: SparkSession, folder: str) -> DataFrame:
     return weather_sales_features(*_tables(spark, folder))
 
@@ -326,3 +351,15 @@ SELECT shop_id, date,
        CASE WHEN s3 = 0 OR s3 IS NULL THEN 0.0 ELSE (weekend - m3) / s3 END AS weekend
 FROM l, s
 """
+
+WEEKEND_TAKINGS_UPLIFT_SQL = f"""
+WITH t AS (SELECT DISTINCT shop_id, date, sale FROM shop_daily_sales WHERE sale IS NOT NULL),
+j AS (SELECT t.shop_id, t.sale, d.weekend FROM t JOIN {_DAYS} d ON t.date = d.date WHERE d.weekend IS NOT NULL),
+g AS (SELECT shop_id,
+             count(*) FILTER (WHERE weekend <> 1.0) AS weekday_days,
+             count(*) FILTER (WHERE weekend = 1.0) AS weekend_days,
+             avg(sale) FILTER (WHERE weekend <> 1.0) AS weekday_mean,
+             avg(sale) FILTER (WHERE weekend = 1.0) AS weekend_mean
+      FROM j GROUP BY shop_id)
+SELECT *, CASE WHEN weekday_mean <> 0 THEN weekend_mean / weekday_mean END AS uplift FROM g
+"""

@@ -16,6 +16,7 @@ CASES = [
     (forecast.weather_weekend_flags_at, forecast.WEATHER_WEEKEND_FLAGS_SQL),
     (forecast.weather_sales_features_at, forecast.WEATHER_SALES_FEATURES_SQL),
     (forecast.standardized_features_at, forecast.STANDARDIZED_FEATURES_SQL),
+    (forecast.weekend_takings_uplift_at, forecast.WEEKEND_TAKINGS_UPLIFT_SQL),
 ]
 
 
