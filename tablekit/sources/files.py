@@ -17,6 +17,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, value)``: every line of the text files under ``path``, numbered
+    from 1 in file order.
+
+    A text scan has no row order, but each split is read front to back: within one split
+    (file and start offset) ``monotonically_increasing_id`` follows line order. Lines are
+    numbered inside their split, and each split is offset by the line counts of the splits
+    before it in the same file (one small window over split counts), so no file is ever
+    sorted by a single task however large it is.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        "value")
+    counts = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file_name", "_block",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("file_name", "_block").orderBy("_seq")
+    return (raw.join(offsets, ["file_name", "_block"], "inner")
+            .select("file_name",
+                    (F.col("_offset") + F.row_number().over(inside)).cast("long").alias("line_no"),
+                    "value"))
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
                    header: bool = False) -> DataFrame:
     """CSV with a declared schema; unreadable or missing fields become null."""

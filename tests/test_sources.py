@@ -122,3 +122,26 @@ def test_parse_datetime_equals_python_on_generated_text(spark):
         assert got == [_python_datetime(v) for v in values]
 
     check()
+
+
+def test_numbered_lines_keep_file_order_across_splits(spark, scratch):
+    from tablekit.sources.files import read_numbered_lines
+    expected = {}
+    for name, n in (("a.txt", 3000), ("b.txt", 7), ("c.txt", 1)):
+        lines = [f"{name} line {i} " + "x" * (i % 13) for i in range(1, n + 1)]
+        with open(os.path.join(scratch, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+        expected[name] = lines
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        df = read_numbered_lines(spark, scratch)
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 5
+        got = {}
+        for r in df.collect():
+            got.setdefault(os.path.basename(r.file_name), {})[r.line_no] = r.value
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    for name, lines in expected.items():
+        assert [got[name][i] for i in range(1, len(lines) + 1)] == lines
+        assert sorted(got[name]) == list(range(1, len(lines) + 1))
