@@ -4,11 +4,13 @@
 ``time`` is text that is only trusted when it is exactly ``yyyy-MM-dd HH:mm:ss``, and ``sold``
 may be negative (a return). ``products`` is the catalog as exported: ids and prices are text.
 
-Plan shape used throughout: copies are removed with one hash aggregate keyed by the whole
-record (ids are unique per record, so the shuffle spreads evenly even when one product holds a
-large share of sales, and copies inside a task collapse before it), and every per-product
-aggregate combines partial sums before its shuffle. The catalog is a small dimension joined by
-a size-checked broadcast.
+Plan shape used throughout: copies are removed by one hash aggregate whose key includes the
+id (``records_by_id`` groups by id with fixed-width ``max`` buffers; ``distinct_records`` drops
+duplicate rows of the needed columns). Ids are unique per record, so that shuffle spreads
+evenly even when one product holds a large share of sales, and copies inside a task collapse
+before it. The time text is parsed once per row, before the shuffle. Every per-product
+aggregate combines partial sums before its own shuffle, and the catalog, a small dimension, is
+joined by a size-checked broadcast.
 """
 
 from __future__ import annotations
