@@ -42,6 +42,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_order_amounts_hand_case(spark):
+    # Menu and order lines are made up for the test.
     menu = spark.createDataFrame(
         [("m1", "Cake", 4900, 300), ("m2", "Tart", 5000, None), ("m2", "Tart", 5000, None)],
         schemas.DESSERT_MENU)
@@ -83,6 +84,7 @@ def test_price_band_export_layouts(spark, scratch):
 
 
 def test_survey_summary_hand_case(spark):
+    # Survey answers are made up for the test.
     rows = spark.createDataFrame(
         [(1, 19, "M", 4), (2, 10, "F", 2), (3, 20, "F", 0), (4, None, "M", 2), (5, -1, None, None)],
         schemas.SURVEY_RESPONSES)

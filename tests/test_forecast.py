@@ -84,6 +84,7 @@ def test_holdout_split_share_and_stability(spark, labelled):
 
 
 def _noise_free(spark):
+    """Weather days and takings made up for the test, with takings an exact linear function."""
     days, takings = [], []
     for i in range(40):
         date = f"2019-01-{i + 1:02d}" if i < 31 else f"2019-02-{i - 30:02d}"

@@ -30,6 +30,7 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def test_steady_sellers_hand_case(spark):
+    # Sale records and catalog rows are made up for the test.
     sales = spark.createDataFrame(
         [(1, "2019-10-02 10:00:00", 1, 50), (2, "2019-11-02 10:00:00", 1, 60),
          (2, "2019-11-02 10:00:00", 1, 60),          # a copy of id 2 counts once

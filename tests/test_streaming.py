@@ -74,6 +74,7 @@ def _message_rows(rows):
 
 
 def test_relay_once_across_restart(spark, scratch):
+    # Messages and user keys are made up for the test.
     log, out, ckpt = (os.path.join(scratch, n) for n in ("log", "out", "ckpt"))
     first = _message_rows([("t", 0, 0, 1, "user-1", "a b"), ("t", 0, 1, 2, None, ""),
                            ("t", 0, 1, 2, None, "")])
