@@ -26,10 +26,14 @@ def parse_yyyymmdd(col) -> Column:
 
 
 def parse_date(col, fmt: str = "yyyyMMdd", strict: bool = True) -> Column:
-    """Date parsed with ``fmt``. ``strict``: a line that does not parse fails the job (ANSI
-    ``to_date``); otherwise it becomes null, for jobs that count or quarantine bad lines."""
+    """Date parsed with ``fmt``. ``strict``: a line that does not parse fails the job (in any
+    ANSI setting); otherwise it becomes null, for jobs that count or quarantine bad lines."""
     c = _col(col)
-    return F.to_date(c, fmt) if strict else F.try_to_date(c, fmt)
+    parsed = F.try_to_date(c, fmt)
+    if not strict:
+        return parsed
+    return F.when(c.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit(f"not a {fmt} date: "), c))).otherwise(parsed)
 
 
 def parse_datetime(col) -> Column:

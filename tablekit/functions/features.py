@@ -24,6 +24,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strict(text: Column, type_name: str) -> Column:
+    """``text`` cast to ``type_name``; text that does not convert fails the job with its value,
+    whether or not the session runs in ANSI mode."""
+    value = text.try_cast(type_name)
+    return F.when(text.isNotNull() & value.isNull(),
+                  F.raise_error(F.concat(F.lit(f"not a valid {type_name}: "), text))).otherwise(value)
+
+
 def weekend_flag(col, markers=WEEKEND_MARKERS) -> Column:
     """1.0 when a Korean day name marks Saturday or Sunday, else 0.0; null stays null.
 
@@ -42,15 +50,15 @@ def parse_vector(col) -> Column:
     """White-space separated numbers (plain or exponent form) as ``array<double>``.
 
     Any amount of spaces or tabs separates fields; leading and trailing ones are ignored. A
-    field that is not a number fails the job (ANSI cast), rather than silently becoming null.
+    field that is not a number fails the job, rather than silently becoming null.
     """
     fields = F.regexp_extract_all(_col(col), F.lit(r"\S+"), F.lit(0))
-    return F.transform(fields, lambda x: x.cast("double"))
+    return F.transform(fields, lambda x: _strict(x, "double"))
 
 
 def parse_label(col) -> Column:
     """Trimmed integer text as a double label; text that is not an integer fails the job."""
-    return F.trim(_col(col)).cast("int").cast("double")
+    return _strict(F.trim(_col(col)), "int").cast("double")
 
 
 def try_parse_label(col) -> Column:
