@@ -45,7 +45,7 @@ def parse_datetime(col) -> Column:
     c = _col(col)
 
     def field(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
+        return F.substring(c, start, length).try_cast("int")
 
     hour, minute, second = field(12, 2), field(15, 2), field(18, 2)
     clock_ok = (hour < 24) & (minute < 60) & (second < 60)
