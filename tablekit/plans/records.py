@@ -54,7 +54,7 @@ def invalid_date_lines(lines: DataFrame) -> DataFrame:
 
 
 def count_sundays_with_quarantine(lines: DataFrame, quarantine_path: str,
-                                  mode: str = "overwrite") -> DataFrame:
+                                  mode: str = "errorifexists") -> DataFrame:
     """Write the invalid lines (file name and line number) to ``quarantine_path``, then count."""
     invalid_date_lines(lines).write.mode(mode).parquet(quarantine_path)
     return count_sundays(lines)
@@ -112,7 +112,7 @@ def activity_training_set(lines: DataFrame, chunk_rows: int = 100_000) -> DataFr
 
 
 def write_activity_training_set(lines: DataFrame, table_path: str, report_path: str,
-                                mode: str = "overwrite") -> DataFrame:
+                                mode: str = "errorifexists") -> DataFrame:
     """Write the mismatch report and the labelled set as Parquet tables; return the set read back."""
     mismatched_activity_runs(lines).write.mode(mode).parquet(report_path)
     activity_training_set(lines).write.mode(mode).parquet(table_path)

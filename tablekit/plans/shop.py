@@ -116,9 +116,11 @@ def clean_shop_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def write_clean_shop_sales(sales: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_clean_shop_sales(sales: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Validate once and write one Parquet table partitioned by ``outcome``; return the valid rows.
 
+    ``mode`` is Spark's save mode; the default refuses to touch an existing ``path``.
+
     ``<path>/outcome=valid`` holds the valid records and ``<path>/outcome=quarantine`` the
     rejected ones with their reason, so the sales are de-duplicated and checked in a single
     pass. The returned table is read back from the valid partition only (partition pruning),
@@ -239,12 +241,16 @@ def month_rows(sales: DataFrame, month: str) -> DataFrame:
             .where(parse_datetime("time").isNotNull()))
 
 
-def export_monthly_sales_csv(sales: DataFrame, path: str, month: str = "2019-10") -> DataFrame:
-    """Write one month of raw records as CSV with a header, replacing any earlier export.
+def export_monthly_sales_csv(sales: DataFrame, path: str, month: str = "2019-10",
+                             mode: str = "errorifexists") -> DataFrame:
+    """Write one month of raw records as CSV with a header.
+
+    ``mode="overwrite"`` replaces an earlier export at ``path``; the default refuses to touch
+    an existing folder, so replacing one is always the caller's explicit choice.
 
     Returns the written rows read back from the CSV with the declared schema.
     """
-    write_csv(month_rows(sales, month), path, mode="overwrite", header=True)
+    write_csv(month_rows(sales, month), path, mode=mode, header=True)
     return read_csv_typed(sales.sparkSession, path, schemas.SHOP_SALES, header=True)
 
 
@@ -306,7 +312,7 @@ def late_sales_report_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_monthly_sales_csv_at(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "monthly-sales-csv")
-    return export_monthly_sales_csv(load(spark, folder, "shop_sales"), out)
+    return export_monthly_sales_csv(load(spark, folder, "shop_sales"), out, mode="overwrite")
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

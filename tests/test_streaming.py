@@ -55,6 +55,7 @@ def test_file_counts_restart_reads_only_new_files(spark, scratch):
     assert got == {("b0.txt", "a"): 2, ("b0.txt", "b"): 1, ("b1.txt", "a"): 1, ("b1.txt", "c,"): 1,
                    ("b1.txt", "\tx"): 1}
     assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=1"]
+    assert all(len(os.listdir(os.path.join(out, b))) == 1 for b in os.listdir(out))
 
 
 def test_replayed_batch_replaces_its_output(spark, scratch):
@@ -66,6 +67,8 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
     write(counts, 3)
     got = {(r.file_name, r.word): r["count"] for r in jobs.read_file_word_counts(spark, out).collect()}
     assert got == {("f", "x"): 2, ("f", "y"): 1}
+    # Both attempts stay on disk; only the latest is read.
+    assert len(os.listdir(os.path.join(out, "batch_id=3"))) == 2
 
 
 def _message_rows(rows):
