@@ -119,3 +119,51 @@ def test_route_on_table_reaches_listed_stations(spark, sf_small):
     paths = rail.rail_shortest_paths(stations, links, source)
     assert paths.where(F.col("id") == source).first().cost == 0
     assert paths.agg(F.max("hops")).first()[0] <= 20
+
+
+def _python_routes(stations, links, source, max_hops=20, lines=None):
+    """Hop-indexed dynamic program in plain Python: best (cost, hops, ids, path) per vertex."""
+    names = {}
+    for s in stations:
+        names.setdefault(s.station_cd, s.station_name or "")
+    edges = []
+    for link in links:
+        if lines is None or lines[0] <= link.line_cd <= lines[1]:
+            edges += [(link.station_cd1, link.station_cd2, 1), (link.station_cd2, link.station_cd1, 1)]
+    seen = set()
+    for s in stations:
+        if s.station_cd not in seen and s.station_g_cd != s.station_cd:
+            edges += [(s.station_cd, s.station_g_cd, 0), (s.station_g_cd, s.station_cd, 0)]
+        seen.add(s.station_cd)
+    for a, b, _ in edges:
+        names.setdefault(a, "")
+        names.setdefault(b, "")
+    best = {source: (0, 0, (source,), names[source])}
+    current = dict(best)
+    for _ in range(max_hops):
+        nxt = {}
+        for a, b, w in edges:
+            if a in current:
+                cost, hops, ids, path = current[a]
+                label = (cost + w, hops + 1, ids + (b,), path + "->" + names[b] if w else path)
+                if b not in nxt or label[:3] < nxt[b][:3]:
+                    nxt[b] = label
+        merged = dict(current)
+        for v, label in nxt.items():
+            if v not in merged or label[:3] < merged[v][:3]:
+                merged[v] = label
+        current = merged
+    return {v: (c, h, p) for v, (c, h, _, p) in current.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_routes_on_tables_equal_python(spark, data_root, scale):
+    import os
+    folder = os.path.join(data_root, scale)
+    stations_df = spark.read.parquet(f"{folder}/rail_stations.parquet")
+    links_df = spark.read.parquet(f"{folder}/rail_links.parquet")
+    source = rail.default_source(stations_df)
+    got = {r.id: (r.cost, r.hops, r.path)
+           for r in rail.rail_shortest_paths(stations_df, links_df, source).collect()}
+    want = _python_routes(stations_df.collect(), links_df.collect(), source)
+    assert got == want
