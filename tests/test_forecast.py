@@ -159,3 +159,16 @@ def test_cross_validation_scores_match_numpy(spark, labelled):
             y = np.array([r.label for r in test])
             errors.append(math.sqrt(float(np.mean((x @ w - y) ** 2))))
         assert math.isclose(scores[name], float(np.mean(errors)), rel_tol=1e-7)
+
+
+def test_standardize_hand_case(spark):
+    # Three made-up days with avg_temp 1, 2, 3, no rain, all weekdays, one shop.
+    days = [(f"2019-01-0{i}", "월", float(i), 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, *[0.0] * 6) for i in (1, 2, 3)]
+    weather = spark.createDataFrame(days, schemas.WEATHER_DAILY)
+    sales = spark.createDataFrame([(1, f"2019-01-0{i}", 10.0 * i) for i in (1, 2, 3)], schemas.SHOP_DAILY_SALES)
+    centred = {r.date: (r.avg_temp, r.rainfall, r.weekend)
+               for r in forecast.standardized_features(weather, sales).collect()}
+    assert centred == {"2019-01-01": (-1.0, 0.0, 0.0), "2019-01-02": (0.0, 0.0, 0.0),
+                       "2019-01-03": (1.0, 0.0, 0.0)}
+    plain = {r.date: r.avg_temp for r in forecast.standardized_features(weather, sales, with_mean=False).collect()}
+    assert plain == {"2019-01-01": 1.0, "2019-01-02": 2.0, "2019-01-03": 3.0}
