@@ -24,7 +24,8 @@ def survey_summary(responses: DataFrame) -> DataFrame:
 
     One scan: grouping sets ``()``, ``(age_band)`` and ``(gender)`` are aggregated together, and
     ``grouping_id`` tells a null age band or gender apart from the total. Grouping sets give no
-    row at all for empty input, so the overall row is outer-joined to a one-row key to keep it.
+    row at all for empty input, so the result is outer-joined to a one-row key for the overall
+    level to keep that row (a join against a handful of aggregated rows).
     """
     grouped = (with_age_band(responses)
                .groupingSets([[], ["age_band"], ["gender"]], "age_band", "gender")
@@ -39,7 +40,7 @@ def survey_summary(responses: DataFrame) -> DataFrame:
                             "score_avg")
     overall_key = responses.sparkSession.range(1).select(
         F.lit("overall").alias("level"), F.lit(True).alias("_keep"))
-    kept = levels.join(F.broadcast(overall_key), "level", "full_outer")
+    kept = levels.join(overall_key, "level", "full_outer")
     return kept.select(
         "level",
         F.col("age_band").cast("int").alias("age_band"),
