@@ -119,3 +119,14 @@ def test_interval_boundaries(spark):
     got = [r[0] for r in df.select(floor_to_seconds("t", 10)).collect()]
     assert got == [dt.datetime(2019, 1, 1, 0, 0, 0), dt.datetime(2019, 1, 1, 0, 0, 10),
                    dt.datetime(1969, 12, 31, 23, 59, 50)]
+
+
+def test_micro_batch_counts_restart_every_batch(spark, scratch):
+    watched, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(watched)
+    _drop(watched, "0.txt", "a b a\n")
+    _drop(watched, "1.txt", "a c,\n")
+    lines = stream_files(spark, watched).select("value")
+    jobs.micro_batch_word_counts(lines, out, ckpt)
+    got = sorted(tuple(r) for r in jobs.read_micro_batch_word_counts(spark, out).collect())
+    assert got == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c,", 1)]
