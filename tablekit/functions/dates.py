@@ -59,11 +59,6 @@ def iso_weekday(date_col) -> Column:
     return F.weekday(_col(date_col)) + F.lit(1)
 
 
-def month_text(ts_col) -> Column:
-    """`yyyy-MM` of a date or timestamp."""
-    return F.date_format(_col(ts_col), "yyyy-MM")
-
-
 def offset_time(start: str, seconds_col, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """``start`` (text in ``fmt``) plus ``seconds_col`` seconds, formatted back with ``fmt``."""
     base = F.to_timestamp_ntz(F.lit(start), F.lit(fmt))

@@ -84,8 +84,3 @@ def local_os_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_os_path(path)) or ".", exist_ok=True)

@@ -57,17 +57,21 @@ def test_route_hand_cases(spark, hand_network):
 
 
 def test_people_graph_roles_and_in_degrees(spark):
-    from tablekit.operators.graph import complete_vertices, count_vertices, in_degrees
+    from tablekit.operators.graph import build_graph, count_vertices, in_degrees, subgraph
     # A made-up people graph: four people, one of them the chief, and who reports to whom.
     people = spark.createDataFrame([(3, "ann", "student"), (7, "bo", "postdoc"), (5, "cy", "chief"),
                                     (2, "di", "professor")], "id long, name string, pos string")
     edges = spark.createDataFrame([(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague"),
                                    (5, 7, "pi"), (5, 9, "mentor")], "src long, dst long, relation string")
-    g = Graph(complete_vertices(people, edges, {"name": "", "pos": "missing"}), edges)
+    g = build_graph(people.unionByName(people), edges, {"name": "", "pos": "missing"})
+    assert g.vertices.count() == 5
     assert count_vertices(g, F.col("pos") == "chief").first().vertices == 1
     assert {r.id for r in g.vertices.where(F.col("pos") == "missing").collect()} == {9}
     got = {r.dst: r.in_degree for r in in_degrees(edges).collect()}
     assert got == {3: 1, 5: 1, 7: 2, 9: 1}
+    known = subgraph(g, F.col("relation") != "collab", F.col("pos") != "missing")
+    assert sorted((r.src, r.dst) for r in known.edges.collect()) == [(2, 5), (5, 3), (5, 7)]
+    assert known.vertices.count() == 4
 
 
 def _brute_force(n, edges, source, max_hops, names):

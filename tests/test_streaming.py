@@ -130,3 +130,13 @@ def test_micro_batch_counts_restart_every_batch(spark, scratch):
     jobs.micro_batch_word_counts(lines, out, ckpt)
     got = sorted(tuple(r) for r in jobs.read_micro_batch_word_counts(spark, out).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c,", 1)]
+
+
+def test_kafka_source_needs_its_connector(spark):
+    from tablekit.streaming.sources import stream_kafka
+    try:
+        df = stream_kafka(spark, "localhost:9092", ["shop.orders", "shop.chat"])
+    except Exception as exc:
+        assert "kafka" in str(exc).lower()
+    else:
+        assert {"topic", "partition", "offset", "timestamp", "key", "value"} <= set(df.columns)
