@@ -126,6 +126,13 @@ def invalid_order_lines(menu: DataFrame, orders: DataFrame) -> DataFrame:
             .select("orderId", "menuId", "num", "reason"))
 
 
+def unsold_menu_items(menu: DataFrame, orders: DataFrame) -> DataFrame:
+    """``(menuId, name, price)`` of menu items that no order line matches exactly."""
+    ordered = orders.select("menuId").where(F.col("menuId").isNotNull())
+    return (distinct_menu(menu).select("menuId", "name", "price")
+            .join(ordered, "menuId", "left_anti"))
+
+
 def banded_menu(menu: DataFrame) -> DataFrame:
     """Menu rows (repeats kept) with ``price_range`` in front of the original columns."""
     return menu.select(band("price", PRICE_BAND_WIDTH).alias("price_range"),
@@ -190,6 +197,10 @@ def invalid_order_lines_at(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_order_lines(*_menu_orders(spark, folder))
 
 
+def unsold_menu_items_at(spark: SparkSession, folder: str) -> DataFrame:
+    return unsold_menu_items(*_menu_orders(spark, folder))
+
+
 def export_price_bands_at(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "price-bands")
     return export_price_bands(load(spark, folder, "dessert_menu"), f"{out}/flat", f"{out}/by_band")
@@ -264,3 +275,8 @@ MENU_BAND_READBACK_SQL = """
 SELECT menuId, name, price, kcal, CAST(price - price % 1000 AS INT) AS price_range
 FROM dessert_menu WHERE price - price % 1000 = 5000
 """
+
+UNSOLD_MENU_ITEMS_SQL = f"""
+SELECT menuId, name, price FROM {_MENU} m
+WHERE menuId NOT IN (SELECT menuId FROM dessert_orders WHERE menuId IS NOT NULL)
+"""

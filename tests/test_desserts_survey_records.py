@@ -21,6 +21,7 @@ CASES = [
     (desserts.invalid_order_lines_at, desserts.INVALID_ORDER_LINES_SQL),
     (desserts.export_price_bands_at, desserts.EXPORT_PRICE_BANDS_SQL),
     (desserts.menu_band_readback_at, desserts.MENU_BAND_READBACK_SQL),
+    (desserts.unsold_menu_items_at, desserts.UNSOLD_MENU_ITEMS_SQL),
     (survey.survey_summary_at, survey.SURVEY_SUMMARY_SQL),
     (survey.survey_mean_by_band_and_gender_at, survey.SURVEY_MEAN_BY_BAND_AND_GENDER_SQL),
     (survey.survey_score_distribution_at, survey.SURVEY_SCORE_DISTRIBUTION_SQL),

@@ -19,6 +19,7 @@ CASES = [
     (jobs.relay_broker_messages_at, jobs.RELAY_BROKER_MESSAGES_SQL),
     (jobs.broker_batch_word_counts_at, jobs.BROKER_BATCH_WORD_COUNTS_SQL),
     (jobs.broker_key_counts_at, jobs.BROKER_KEY_COUNTS_SQL),
+    (jobs.late_message_report_at, jobs.LATE_MESSAGE_REPORT_SQL),
 ]
 
 
