@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablekit.session import checkpoint_root
@@ -73,7 +73,7 @@ def subgraph(graph: Graph, edge_predicate: Column, vertex_predicate: Column | No
     return Graph(vertices, edges)
 
 
-def shortest_paths(graph: Graph, source, max_hops: int = 20, check_every: int = 2) -> DataFrame:
+def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
     """Best route from ``source`` to every vertex reachable within ``max_hops`` edges.
 
     Returns ``(id, name, cost long, hops int, path string)``. Routes compare by least total
@@ -86,10 +86,10 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20, check_every: int =
     per vertex in one aggregate (combined before the shuffle); a vertex changes only on strict
     improvement. The search does not stop when some
     target is first reached, since a later, longer route through zero-weight edges can be
-    cheaper; it stops when no label changes (tested every ``check_every`` rounds; a round with
-    nothing to relax changes nothing) or after ``max_hops`` rounds. Labels are checkpointed to
-    the shared checkpoint folder every round, which cuts the lineage, so the plan stays small
-    and a lost executor repeats only the current round.
+    cheaper; it stops when no label changes or after ``max_hops`` rounds. Labels are
+    checkpointed to the shared checkpoint folder every round, which cuts the lineage, so the
+    plan stays small and a lost executor repeats only the current round; the number of changed
+    labels is observed while that checkpoint is written, so each round is a single job.
     """
     spark = graph.vertices.sparkSession
     checkpoint_root(spark)
@@ -109,7 +109,7 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20, check_every: int =
                       F.lit(True).alias("changed"))
               .checkpoint())
     try:
-        for round_no in range(1, max_hops + 1):
+        for _ in range(max_hops):
             frontier = labels.where("changed").drop("changed", "name")
             step = frontier.join(edges, frontier["id"] == edges["src"], "inner").select(
                 F.col("dst").alias("id"),
@@ -127,9 +127,12 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20, check_every: int =
             best = (old.unionByName(step.withColumn("fresh", F.lit(True)))
                     .groupBy("id")
                     .agg(F.min(F.struct("cost", "hops", "seq", "fresh", "path", "name")).alias("b")))
-            labels = best.select("id", "b.name", "b.cost", "b.hops", "b.seq", "b.path",
-                                 F.col("b.fresh").alias("changed")).checkpoint()
-            if round_no % check_every == 0 and labels.where("changed").isEmpty():
+            changes = Observation()
+            labels = (best.select("id", "b.name", "b.cost", "b.hops", "b.seq", "b.path",
+                                  F.col("b.fresh").alias("changed"))
+                      .observe(changes, F.count_if("changed").alias("changed"))
+                      .checkpoint())
+            if changes.get["changed"] == 0:
                 break
         return labels.select("id", "name", "cost", F.col("hops").cast("int").alias("hops"), "path")
     finally:
