@@ -135,12 +135,12 @@ def default_source(stations: DataFrame) -> int:
 
 
 def default_route_ends(stations: DataFrame, lines: tuple[int, int] = SELECTED_LINES) -> tuple[int, int]:
-    """First station of the lowest chosen line and last station of the highest one present."""
+    """First and last station code of the lowest chosen line present: a route along one line,
+    free to use transfers, as the default question."""
     on_lines = stations.where(F.col("line_cd").between(*lines))
-    row = on_lines.agg(F.min("line_cd").alias("lo"), F.max("line_cd").alias("hi")).first()
-    ends = on_lines.agg(
-        F.min(F.when(F.col("line_cd") == row.lo, F.col("station_cd"))).alias("start"),
-        F.max(F.when(F.col("line_cd") == row.hi, F.col("station_cd"))).alias("goal")).first()
+    first_line = on_lines.agg(F.min("line_cd")).first()[0]
+    ends = (on_lines.where(F.col("line_cd") == F.lit(first_line))
+            .agg(F.min("station_cd").alias("start"), F.max("station_cd").alias("goal")).first())
     return ends.start, ends.goal
 
 
