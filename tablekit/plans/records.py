@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.dates import iso_weekday, parse_yyyymmdd
@@ -55,9 +55,23 @@ def invalid_date_lines(lines: DataFrame) -> DataFrame:
 
 def count_sundays_with_quarantine(lines: DataFrame, quarantine_path: str,
                                   mode: str = "errorifexists") -> DataFrame:
-    """Write the invalid lines (file name and line number) to ``quarantine_path``, then count."""
-    invalid_date_lines(lines).write.mode(mode).parquet(quarantine_path)
-    return count_sundays(lines)
+    """Write the invalid lines (file name and line number) to ``quarantine_path`` and count, in
+    one pass: the three counts are observed over every date line while the quarantine is written.
+    """
+    dated = date_lines(lines)
+    valid = F.col("date").isNotNull()
+    counts = Observation()
+    (dated.observe(counts,
+                   F.count_if(valid & (iso_weekday("date") == 7)).alias("sundays"),
+                   F.count_if(valid).alias("valid_lines"),
+                   F.count_if(~valid).alias("invalid_lines"))
+     .where(~valid)
+     .select("line_id", "file_name", "line_no", "value")
+     .write.mode(mode).parquet(quarantine_path))
+    row = counts.get
+    return lines.sparkSession.createDataFrame(
+        [(row["sundays"], row["valid_lines"], row["invalid_lines"])],
+        "sundays long, valid_lines long, invalid_lines long")
 
 
 def weekday_date_counts(lines: DataFrame) -> DataFrame:

@@ -176,3 +176,13 @@ def test_activity_pairing_equals_brute_force(spark, seed):
             want += [(f"activity/r{run}", i + 1, float(int(y)), [float(v) for v in x.split()])
                      for i, (x, y) in enumerate(zip(xs, ys))]
     assert got == sorted(want)
+
+
+def test_counts_observed_while_quarantine_is_written(spark, scratch):
+    lines = spark.createDataFrame(
+        [(1, "dates/a.txt", 1, "20191006"), (2, "dates/a.txt", 2, "20190230"),
+         (3, "dates/a.txt", 3, "20191007"), (4, "other/b.txt", 1, "x")], schemas.RECORD_LINES)
+    path = os.path.join(scratch, "quarantine")
+    got = records.count_sundays_with_quarantine(lines, path)
+    assert [tuple(r) for r in got.collect()] == [(1, 2, 1)]
+    assert [r.line_id for r in spark.read.parquet(path).collect()] == [2]
