@@ -110,3 +110,14 @@ def test_late_sales_hand_case(spark):
     got = {r.month: (r.records, r.late_records, r.max_delay_seconds)
            for r in shop.late_sales_report(sales).collect()}
     assert got == {"2019-10": (4, 2, 43200), "2019-11": (1, 0, None)}
+
+
+def test_copies_of_one_record_count_once(spark):
+    # Made-up till rows: record 1 is repeated so often that its copies are a third of all rows.
+    rows = [(i, "2019-10-02 10:00:00", i % 3, 60) for i in range(2, 2001)]
+    rows += [(1, "2019-10-03 11:00:00", 7, 5)] * 1000
+    sales = spark.createDataFrame(rows, schemas.SHOP_SALES).repartition(8)
+    got = {(r.product, r.month): (r.records, r.units)
+           for r in shop.product_units_by_month(sales).collect()}
+    assert got[(7, "2019-10")] == (1, 5)
+    assert sum(v[0] for v in got.values()) == 2000
