@@ -1,6 +1,7 @@
 """Run one job over a folder of tables.
 
     python -m tablekit JOB FOLDER [--out PATH] [--show N]
+    python -m tablekit --list
     spark-submit tablekit/__main__.py JOB FOLDER --out PATH
 
 JOB is a job name such as ``steady_sellers`` or ``order_totals``; FOLDER holds the input
@@ -37,7 +38,13 @@ def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m tablekit", description=__doc__.splitlines()[0])
+    if argv is None:
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        print("\n".join(job_names()))
+        return 0
+    parser = argparse.ArgumentParser(prog="python -m tablekit", description=__doc__.splitlines()[0],
+                                     epilog="python -m tablekit --list prints every job name")
     parser.add_argument("job", help="job name, e.g. steady_sellers")
     parser.add_argument("folder", help="folder holding the input tables as <table>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet (must not exist)")

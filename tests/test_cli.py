@@ -26,3 +26,9 @@ def test_writes_result(spark, sf_tiny, scratch):
 def test_unknown_job(spark, sf_tiny):
     with pytest.raises(SystemExit):
         main(["no_such_job", sf_tiny], spark=spark)
+
+
+def test_list_prints_names(capsys):
+    assert main(["--list"]) == 0
+    printed = capsys.readouterr().out.split()
+    assert printed == job_names()
