@@ -141,3 +141,14 @@ def test_kafka_source_needs_its_connector(spark):
         assert "kafka" in str(exc).lower()
     else:
         assert {"topic", "partition", "offset", "timestamp", "key", "value"} <= set(df.columns)
+
+
+def test_watched_folder_counts_per_file(spark, scratch):
+    watched, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(os.path.join(watched, "sub"))
+    _drop(watched, "a.txt", "x y x\n")
+    _drop(os.path.join(watched, "sub"), "b.txt", "x\n")
+    jobs.watched_folder_word_counts(spark, watched, out, ckpt)
+    got = {(os.path.relpath(r.file_name.replace("file://", "").replace("file:", ""), watched), r.word): r["count"]
+           for r in jobs.read_file_word_counts(spark, out).collect()}
+    assert got == {("a.txt", "x"): 2, ("a.txt", "y"): 1, ("sub/b.txt", "x"): 1}
