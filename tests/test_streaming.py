@@ -152,3 +152,30 @@ def test_watched_folder_counts_per_file(spark, scratch):
     got = {(os.path.relpath(r.file_name.replace("file://", "").replace("file:", ""), watched), r.word): r["count"]
            for r in jobs.read_file_word_counts(spark, out).collect()}
     assert got == {("a.txt", "x"): 2, ("a.txt", "y"): 1, ("sub/b.txt", "x"): 1}
+
+
+def test_decode_kafka_shaped_rows(spark):
+    # Made-up message rows in the Kafka source's shape: zoned timestamp, byte key and value.
+    rows = spark.createDataFrame(
+        [("shop.chat", 3, 7, dt.datetime(2019, 5, 1, 12, 0, 0), b"user-0000007", "안녕 hi".encode()),
+         ("shop.chat", 3, 8, dt.datetime(2019, 5, 1, 12, 0, 1), None, b"")],
+        "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    got = [tuple(r) for r in decode_messages(rows).orderBy("offset").collect()]
+    assert got == [("shop.chat", 3, 7, dt.datetime(2019, 5, 1, 12, 0, 0), "user-0000007", "안녕 hi"),
+                   ("shop.chat", 3, 8, dt.datetime(2019, 5, 1, 12, 0, 1), None, "")]
+
+
+def test_interval_counts_on_a_schedule(spark, scratch):
+    watched, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(watched)
+    _drop(watched, "1.txt", "a b a\n")
+    from pyspark.sql import functions as F
+    lines = stream_files(spark, watched).select(
+        "value", F.lit(dt.datetime(2019, 1, 1, 0, 0, 4)).cast("timestamp_ntz").alias("arrived_at"))
+    query = jobs.interval_word_counts(lines, out, ckpt, seconds=10, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.batch_start, r.word): r["count"] for r in jobs.read_interval_word_counts(spark, out).collect()}
+    assert got == {(dt.datetime(2019, 1, 1), "a"): 2, (dt.datetime(2019, 1, 1), "b"): 1}
