@@ -52,11 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when it is unset and Spark runs in local mode is a private temporary folder created
     and registered, as tests do.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no local context; the setting is the shared folder.
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
