@@ -145,3 +145,18 @@ def test_numbered_lines_keep_file_order_across_splits(spark, scratch):
     for name, lines in expected.items():
         assert [got[name][i] for i in range(1, len(lines) + 1)] == lines
         assert sorted(got[name]) == list(range(1, len(lines) + 1))
+
+
+def test_band_truncates_toward_zero_like_python(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.one_of(st.none(), st.integers(-10**6, 10**6)), min_size=1, max_size=50),
+           st.sampled_from([10, 1000]))
+    def check(values, width):
+        df = spark.createDataFrame([(v,) for v in values], "x int")
+        got = [r[0] for r in df.select(band("x", width)).collect()]
+        assert got == [None if v is None else int(v / width) * width for v in values]
+
+    check()
