@@ -137,3 +137,47 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
         return labels.select("id", "name", "cost", F.col("hops").cast("int").alias("hops"), "path")
     finally:
         edges.unpersist()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every vertex that an edge joins to another one.
+
+    ``edges`` holds ``src`` and ``dst`` as integers; their direction does not matter. ``component``
+    is the smallest id that a vertex can reach. Vertices without an edge, or with an edge only to
+    themselves, have no row.
+
+    Each round hangs the larger neighbours of a vertex, then the smaller ones, onto the smallest
+    neighbour. The number of rounds grows with the logarithm of a component's size, not with its
+    diameter. Rounds only take minima per vertex, so the neighbours of a hub are never collected,
+    and each is checkpointed to the shared folder, so a lost executor repeats one round.
+    """
+    checkpoint_root(edges.sparkSession)
+
+    def smallest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("src").agg(F.min("dst").alias("low"))
+
+    def settle(pairs: DataFrame) -> tuple[DataFrame, tuple]:
+        state = Observation()
+        stored = (pairs.distinct()
+                  .observe(state, F.count(F.lit(1)).alias("rows"),
+                           F.bit_xor(F.xxhash64("src", "dst")).alias("mark"))
+                  .checkpoint())
+        return stored, (state.get["rows"], state.get["mark"])
+
+    pairs, before = settle(edges.where("src != dst")
+                           .select(F.greatest("src", "dst").alias("src"),
+                                   F.least("src", "dst").alias("dst")))
+    while before[0]:
+        both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        # Larger neighbours go to the smallest vertex around, itself included.
+        up = (both.join(smallest(both), "src").where(F.col("dst") > F.col("src"))
+              .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct())
+        # Smaller neighbours, and the vertex itself, go to the smallest of them.
+        low = smallest(up)
+        down = (up.join(low, "src").where("dst != low")
+                .select(F.col("dst").alias("src"), F.col("low").alias("dst")))
+        pairs, after = settle(down.unionByName(low.select("src", F.col("low").alias("dst"))))
+        if after == before:
+            break
+        before = after
+    return pairs.select(F.col("src").alias("id"), F.col("dst").alias("component"))
