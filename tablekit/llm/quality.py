@@ -21,7 +21,7 @@ from tablekit.session import checkpoint_root
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals",
           "n_marks")
 MIN_WORDS = 50
-# Rows that the forest is grown from, chosen by a hash of the id over the whole table. Each tree
+# Rows that the forest is grown from, drawn from the whole table. Each tree
 # takes TREE_ROWS of them: so few that bad documents seldom stand beside others of their kind.
 SAMPLE_ROWS = 20_000
 TREES = 100
@@ -185,8 +185,8 @@ def fit_quality_model(counted: DataFrame, labels: DataFrame,
     ``max_good_loss`` of all rows labelled good exceed; without such rows nothing is rejected.
     """
     passing = counted.where(~fails_rules(F.col("counts")))
-    sample = (passing.select("doc_id", fault_rates(F.col("counts")).alias("rates"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).collect())
+    share = min(1.0, sample_rows / max(1, passing.count()))
+    sample = passing.select(fault_rates(F.col("counts")).alias("rates")).sample(share, seed=3).collect()
     if not sample:
         return QualityModel(None)
     model = QualityModel(grow_forest(np.array([row["rates"] for row in sample], float)))
