@@ -17,11 +17,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.plans import desserts, embeddings, forecast, rail, records, shop, survey, words
+from tablekit.plans import desserts, embeddings, forecast, people, rail, records, shop, survey, words
 from tablekit.session import build_session
 from tablekit.streaming import jobs as stream_jobs
 
-MODULES = (shop, desserts, survey, records, words, rail, forecast, embeddings, stream_jobs)
+MODULES = (shop, desserts, survey, records, words, rail, forecast, embeddings, people,
+           stream_jobs)
 
 
 def job_names() -> list[str]:

@@ -24,10 +24,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _strict(text: Column, type_name: str) -> Column:
-    """``text`` cast to ``type_name``; text that does not convert fails the job with its value,
-    whether or not the session runs in ANSI mode."""
-    value = text.try_cast(type_name)
+# A number in plain or exponent form. A cast alone would also take ``NaN`` and ``12d``.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def _strict(text: Column, type_name: str, form: str = "") -> Column:
+    """``text`` cast to ``type_name``; text that does not convert, or does not match ``form``, fails
+    the job with its value, whether or not the session runs in ANSI mode."""
+    value = F.when(text.rlike(form), text.try_cast(type_name))
     return F.when(text.isNotNull() & value.isNull(),
                   F.raise_error(F.concat(F.lit(f"not a valid {type_name}: "), text))).otherwise(value)
 
@@ -53,7 +57,7 @@ def parse_vector(col) -> Column:
     field that is not a number fails the job, rather than silently becoming null.
     """
     fields = F.regexp_extract_all(_col(col), F.lit(r"\S+"), F.lit(0))
-    return F.transform(fields, lambda x: _strict(x, "double"))
+    return F.transform(fields, lambda x: _strict(x, "double", NUMBER))
 
 
 def parse_label(col) -> Column:

@@ -35,5 +35,7 @@ def text_to_long(col) -> Column:
 
 
 def text_to_double(col) -> Column:
-    """Trimmed text read as a decimal number (``4900.0``); null when unreadable (``1,900``, empty)."""
-    return F.trim(_col(col)).try_cast("double")
+    """Trimmed text read as a plain decimal number (``4900.0``); null for any other text, such as
+    ``1,900``, ``12d``, ``NaN`` or empty text."""
+    text = F.trim(_col(col))
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))

@@ -73,13 +73,40 @@ def subgraph(graph: Graph, edge_predicate: Column, vertex_predicate: Column | No
     return Graph(vertices, edges)
 
 
-def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
+def shortest_costs(graph: Graph, source, max_hops: int = 20) -> DataFrame:
+    """``(id, cost)``: least total weight from ``source`` to every vertex within ``max_hops`` edges.
+
+    The search of ``shortest_paths`` without routes: a round carries two numbers per vertex.
+    """
+    checkpoint_root(graph.edges.sparkSession)
+    edges = (graph.edges.groupBy("src", "dst").agg(F.min("weight").cast("long").alias("weight"))
+             .checkpoint())
+    costs = (graph.vertices.where(F.col("id") == F.lit(source))
+             .select("id", F.lit(0).cast("long").alias("cost"), F.lit(True).alias("changed")).checkpoint())
+    for _ in range(max_hops):
+        step = (costs.where("changed").join(edges, F.col("id") == F.col("src"))
+                .select(F.col("dst").alias("id"), (F.col("cost") + F.col("weight")).alias("cost"),
+                        F.lit(True).alias("changed")))
+        changes = Observation()
+        # An old cost sorts before an equal new one, so only a lower cost marks a change.
+        costs = (costs.withColumn("changed", F.lit(False)).unionByName(step)
+                 .groupBy("id").agg(F.min(F.struct("cost", "changed")).alias("best"))
+                 .select("id", "best.*")
+                 .observe(changes, F.count_if("changed").alias("changed")).checkpoint())
+        if not changes.get["changed"]:
+            break
+    return costs.select("id", "cost")
+
+
+def shortest_paths(graph: Graph, source, max_hops: int = 20, goal=None) -> DataFrame:
     """Best route from ``source`` to every vertex reachable within ``max_hops`` edges.
 
     Returns ``(id, name, cost long, hops int, path string)``. Routes compare by least total
     weight, then fewest edges, then the smallest sequence of vertex ids (element by element).
     ``path`` joins with ``->`` the source's name and the name of every vertex reached by an edge
     of positive weight; zero-weight edges (transfers) add no name but still count as an edge.
+    With a ``goal``, only its row is sure to be the best: routes that already cost more than the best
+    one to the goal are followed no further (weights are never negative).
 
     Hop-bounded Bellman-Ford: round r relaxes the out-edges of the vertices whose label changed
     in round r-1 and reduces the old labels together with the new candidates to the minimum
@@ -108,9 +135,12 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
                       F.array(F.col("id")).alias("seq"), F.col("name").alias("path"),
                       F.lit(True).alias("changed"))
               .checkpoint())
+    goal_cost = None
     try:
         for _ in range(max_hops):
             frontier = labels.where("changed").drop("changed", "name")
+            if goal_cost is not None:
+                frontier = frontier.where(F.col("cost") <= goal_cost)
             step = frontier.join(edges, frontier["id"] == edges["src"], "inner").select(
                 F.col("dst").alias("id"),
                 F.col("dst_name").alias("name"),
@@ -130,8 +160,10 @@ def shortest_paths(graph: Graph, source, max_hops: int = 20) -> DataFrame:
             changes = Observation()
             labels = (best.select("id", "b.name", "b.cost", "b.hops", "b.seq", "b.path",
                                   F.col("b.fresh").alias("changed"))
-                      .observe(changes, F.count_if("changed").alias("changed"))
+                      .observe(changes, F.count_if("changed").alias("changed"),
+                               F.min(F.when(F.col("id") == F.lit(goal), F.col("cost"))).alias("goal"))
                       .checkpoint())
+            goal_cost = changes.get["goal"]
             if changes.get["changed"] == 0:
                 break
         return labels.select("id", "name", "cost", F.col("hops").cast("int").alias("hops"), "path")
@@ -180,4 +212,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return pairs.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    roots = pairs.select("dst", "dst").toDF("src", "dst").distinct()
+    return pairs.unionByName(roots).toDF("id", "component")

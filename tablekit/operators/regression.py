@@ -112,7 +112,7 @@ def cross_validate(folds: dict[object, CrossProducts], candidates: dict[str, Seq
     for name, cols in candidates.items():
         errors = []
         for k in keys:
-            fit = solve_least_squares(total + _negate(folds[k]), cols)
+            fit = solve_any_rank(total + _negate(folds[k]), cols)
             held = folds[k]
             errors.append(math.sqrt(held.sse(fit) / held.rows) if held.rows else 0.0)
         scores[name] = float(np.mean(errors))
@@ -139,6 +139,26 @@ def solve_least_squares(cp: CrossProducts, features: Sequence[str] | None = None
     return LinearFit(names, float(solution[0]), [float(w) for w in solution[1:]])
 
 
+def solve_any_rank(cp: CrossProducts, features: Sequence[str]) -> LinearFit:
+    """Least squares that also answers when the weights are not unique.
+
+    A feature that never varies gets weight 0. Among the weights of collinear features, which all
+    have the same error, the smallest are chosen.
+    """
+    mean = cp.xtx[0] / cp.rows
+    spread = np.diag(cp.xtx) / cp.rows - mean ** 2
+    varied = [f for f in features
+              if spread[cp.terms.index(f)] > 1e-12 * max(1.0, mean[cp.terms.index(f)] ** 2)]
+    idx = [0] + [cp.terms.index(f) for f in varied]
+    a, b = cp.xtx[np.ix_(idx, idx)], cp.xty[idx]
+    if np.linalg.matrix_rank(a) == len(idx):
+        solution = np.linalg.solve(a, b)
+    else:
+        solution = np.linalg.lstsq(a, b, rcond=None)[0]
+    weights = dict(zip(varied, solution[1:]))
+    return LinearFit(list(features), float(solution[0]), [float(weights.get(f, 0.0)) for f in features])
+
+
 def fit_linear(df: DataFrame, features: Sequence[str], label: str) -> LinearFit:
     """Ordinary least squares with an intercept and no regularisation, over all rows."""
     return solve_least_squares(normal_equations(df, features, label))

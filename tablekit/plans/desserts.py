@@ -3,7 +3,7 @@
 An order line matches the menu by exact ``menuId`` text (no trimming or case folding); menu rows
 repeated exactly count once. Amounts are ``num * price`` in 64-bit integers.
 
-The menu is a small dimension, joined by a size-checked broadcast so the order lines are never
+The menu is a small dimension, broadcast by Spark when its size allows so the order lines are never
 shuffled for the join and a hot menu item costs nothing extra. Wherever the price is constant per
 menu item, order lines are aggregated per item before the join, so the join sees one row per item.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit.functions.numbers import amount, band
-from tablekit.operators.relational import join_small, top_k
+from tablekit.operators.relational import top_k
 from tablekit.session import fresh_folder
 from tablekit.sources.files import (read_csv_partition, read_csv_typed, write_csv,
                                     write_csv_partitioned)
@@ -43,7 +43,7 @@ def distinct_menu(menu: DataFrame) -> DataFrame:
 
 def matched_lines(menu: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines (repeats kept) joined to their menu row by exact menuId."""
-    return join_small(orders, distinct_menu(menu), "menuId", "inner")
+    return orders.join(distinct_menu(menu), "menuId", "inner")
 
 
 def order_line_amounts(menu: DataFrame, orders: DataFrame) -> DataFrame:
@@ -86,14 +86,14 @@ def menu_item_revenue(menu: DataFrame, orders: DataFrame) -> DataFrame:
     The price is constant per item, so the sum of ``num * price`` is ``price * sum(num)``: the
     lines are aggregated per item before the join.
     """
-    per_item = join_small(_units_per_item(orders), distinct_menu(menu), "menuId", "inner")
+    per_item = _units_per_item(orders).join(distinct_menu(menu), "menuId", "inner")
     return per_item.select("menuId", "name", "lines", "units",
                            (F.col("units") * F.col("price").cast("long")).alias("revenue"))
 
 
 def revenue_by_price_band(menu: DataFrame, orders: DataFrame) -> DataFrame:
     """``(price_range, lines, revenue)`` of matched order lines per thousand-won price band."""
-    per_item = join_small(_units_per_item(orders), distinct_menu(menu), "menuId", "inner")
+    per_item = _units_per_item(orders).join(distinct_menu(menu), "menuId", "inner")
     return (per_item
             .withColumn("price_range", band("price", PRICE_BAND_WIDTH))
             .groupBy("price_range")
@@ -115,7 +115,7 @@ def invalid_order_lines(menu: DataFrame, orders: DataFrame) -> DataFrame:
     (zero or less), ``null_price``.
     """
     prices = distinct_menu(menu).select("menuId", "price", F.lit(True).alias("_known"))
-    checked = join_small(orders, prices, "menuId", "left")
+    checked = orders.join(prices, "menuId", "left")
     reason = (F.when(F.col("menuId").isNull(), F.lit("null_menu"))
               .when(F.col("_known").isNull(), F.lit("unknown_menu"))
               .when(F.col("num").isNull(), F.lit("null_num"))
@@ -128,7 +128,7 @@ def invalid_order_lines(menu: DataFrame, orders: DataFrame) -> DataFrame:
 
 def unsold_menu_items(menu: DataFrame, orders: DataFrame) -> DataFrame:
     """``(menuId, name, price)`` of menu items that no order line matches exactly."""
-    ordered = orders.select("menuId").where(F.col("menuId").isNotNull())
+    ordered = orders.select("menuId").where(F.col("menuId").isNotNull()).distinct()
     return (distinct_menu(menu).select("menuId", "name", "price")
             .join(ordered, "menuId", "left_anti"))
 
@@ -144,8 +144,7 @@ def export_price_bands(menu: DataFrame, flat_path: str, partitioned_path: str) -
 
     Flat: CSV without header, failing if the folder exists. Partitioned: one
     ``price_range=<band>`` folder per band, band left out of the files, null band in the default
-    partition folder. CSV has one empty field for null and for empty text, so an empty name
-    reads back as null.
+    partition folder. Both read back exactly the rows written.
     """
     rows = banded_menu(menu)
     write_csv(rows, flat_path, mode="errorifexists", header=False)

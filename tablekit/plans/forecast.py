@@ -2,7 +2,7 @@
 
 Labelled rows join ``shop_daily_sales`` to ``weather_daily`` on the date as exact text
 (``2019-3-7`` matches nothing padded); repeated rows in either table count once. The weather
-table is one row per day, a small dimension joined by a size-checked broadcast.
+table is one row per day, a small dimension broadcast by Spark when its size allows.
 
 Two fitting styles are used. All-rows least squares (coefficients, in-sample error, scenario
 predictions) is solved from one distributed pass of cross products. The hold-out and the
@@ -25,8 +25,7 @@ from pyspark.sql import types as T
 from tablekit.functions.features import weekend_flag
 from tablekit.operators.regression import (cross_validate, fit_linear, fold_of,
                                            normal_equations, normal_equations_by,
-                                           solve_least_squares, split_side)
-from tablekit.operators.relational import join_small
+                                           solve_any_rank, split_side)
 from tablekit.sources.tables import load
 
 FEATURES = ["avg_temp", "rainfall", "weekend"]
@@ -67,7 +66,7 @@ def labelled_rows(weather: DataFrame, sales: DataFrame) -> DataFrame:
     days = weather_days(weather).select("date", "avg_temp", "rainfall", "weekend", "total_snowfall")
     # Rows sharing (shop_id, date) are exact copies: removing duplicate rows keeps one of each.
     takings = sales.select("shop_id", "date", F.col("sale").alias("label")).distinct()
-    joined = join_small(takings, days, "date", "inner")
+    joined = takings.join(days, "date", "inner")
     return joined.dropna(subset=["label"] + FEATURES + ["total_snowfall"])
 
 
@@ -89,7 +88,7 @@ def weekend_takings_uplift(weather: DataFrame, sales: DataFrame) -> DataFrame:
     days = weather_days(weather).select("date", "weekend").where(F.col("weekend").isNotNull())
     takings = (sales.select("shop_id", "date", "sale").distinct()
                .where(F.col("sale").isNotNull()))
-    joined = join_small(takings, days, "date", "inner")
+    joined = takings.join(days, "date", "inner")
     is_weekend = F.col("weekend") == 1.0
     per_shop = joined.groupBy("shop_id").agg(
         F.count_if(~is_weekend).alias("weekday_days"),
@@ -145,7 +144,7 @@ def sales_model_coefficients(weather: DataFrame, sales: DataFrame) -> DataFrame:
 def _all_rows_fits(rows: DataFrame):
     """Both candidate fits from one pass: the base set's sums are part of the larger set's."""
     cp = normal_equations(rows, FEATURE_SETS["with_snow"], "label")
-    return cp, {name: solve_least_squares(cp, cols) for name, cols in FEATURE_SETS.items()}
+    return cp, {name: solve_any_rank(cp, cols) for name, cols in FEATURE_SETS.items()}
 
 
 def model_rmse(weather: DataFrame, sales: DataFrame) -> DataFrame:
@@ -225,7 +224,7 @@ def tuned_sales_forecast(weather: DataFrame, sales: DataFrame, folds: int = 3,
     everything = None
     for cp in per_fold.values():
         everything = cp if everything is None else everything + cp
-    fit = solve_least_squares(everything, FEATURE_SETS[chosen])
+    fit = solve_any_rank(everything, FEATURE_SETS[chosen])
     out = [(d, chosen, fit.predict(v[: len(fit.features)])) for d, v in SNOW_SCENARIOS]
     return rows.sparkSession.createDataFrame(
         out, "describe string, feature_set string, prediction double")

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.operators.graph import Graph, both_directions, complete_vertices, shortest_paths
+from tablekit.operators.graph import (Graph, both_directions, complete_vertices,
+                                      connected_components, shortest_costs, shortest_paths)
 from tablekit.sources.tables import load
 
 SELECTED_LINES = (28001, 28010)
@@ -79,15 +80,28 @@ def rail_shortest_paths(stations: DataFrame, links: DataFrame, source: int,
 def rail_route(stations: DataFrame, links: DataFrame, start: int, goal: int,
                lines: tuple[int, int] = SELECTED_LINES, max_hops: int = MAX_HOPS) -> DataFrame:
     """The best route's row for ``goal``, or no row when it is not reachable within ``max_hops``."""
-    paths = rail_shortest_paths(stations, links, start, lines, max_hops)
+    paths = shortest_paths(route_graph(stations, links, lines), start, max_hops, goal)
     return paths.where(F.col("id") == F.lit(goal))
 
 
 def stations_by_stops(stations: DataFrame, links: DataFrame, source: int,
                       max_hops: int = MAX_HOPS) -> DataFrame:
     """``(cost, stations)``: reached vertices per least cost from ``source``, all lines."""
-    paths = rail_shortest_paths(stations, links, source, None, max_hops)
-    return paths.groupBy("cost").agg(F.count(F.lit(1)).alias("stations"))
+    costs = shortest_costs(route_graph(stations, links), source, max_hops)
+    return costs.groupBy("cost").agg(F.count(F.lit(1)).alias("stations"))
+
+
+def rail_network_parts(stations: DataFrame, links: DataFrame) -> DataFrame:
+    """``(id, part, vertices)`` for every station and group code: the smallest code reachable over
+    links and interchanges of any line, in any number of steps, and how many codes share it."""
+    pairs = (links.select(F.col("station_cd1").alias("src"), F.col("station_cd2").alias("dst"))
+             .unionByName(stations.select(F.col("station_cd").alias("src"),
+                                          F.col("station_g_cd").alias("dst"))))
+    codes = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    parts = (codes.join(connected_components(pairs), "id", "left")
+             .select("id", F.coalesce("component", "id").alias("part")))
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("vertices"))
+    return parts.join(sizes, "part").select("id", "part", "vertices")
 
 
 def station_in_degrees(links: DataFrame) -> DataFrame:
@@ -181,6 +195,10 @@ def rail_shortest_paths_at(spark: SparkSession, folder: str) -> DataFrame:
     return rail_shortest_paths(stations, links, default_source(stations))
 
 
+def rail_network_parts_at(spark: SparkSession, folder: str) -> DataFrame:
+    return rail_network_parts(load(spark, folder, "rail_stations"), load(spark, folder, "rail_links"))
+
+
 def stations_by_stops_at(spark: SparkSession, folder: str) -> DataFrame:
     stations, links = _tables(spark, folder)
     return stations_by_stops(stations, links, default_source(stations))

@@ -142,9 +142,14 @@ def activity_class_names(lines: DataFrame) -> DataFrame:
 
 
 def activity_class_counts(lines: DataFrame) -> DataFrame:
-    """``(label, activity, samples)``: labelled examples per class."""
-    examples = activity_training_set(lines)
-    return (examples.groupBy(F.col("label").cast("int").alias("label"))
+    """``(label, activity, samples)``: labelled examples per class.
+
+    Every label of a run pairs with a feature line when the run's two files have as many lines, so
+    labels are counted without numbering and pairing lines.
+    """
+    paired = run_line_counts(lines).where("feature_lines = label_lines").select("run")
+    labels = _run_files(lines, LABELS_FILE).join(paired, "run", "left_semi")
+    return (labels.groupBy(parse_label("value").cast("int").alias("label"))
             .agg(F.count(F.lit(1)).alias("samples"))
             .select("label", activity_name("label").alias("activity"), "samples"))
 

@@ -10,7 +10,7 @@ duplicate rows of the needed columns). Ids are unique per record, so that shuffl
 evenly even when one product holds a large share of sales, and copies inside a task collapse
 before it. The time text is parsed once per row, before the shuffle. Every per-product
 aggregate combines partial sums before its own shuffle, and the catalog, a small dimension, is
-joined by a size-checked broadcast.
+broadcast by Spark when its size allows.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tablekit import schemas
 from tablekit.functions.dates import parse_datetime
 from tablekit.functions.numbers import text_to_double, text_to_long
-from tablekit.operators.relational import join_small, running_max_before, top_k
+from tablekit.operators.relational import running_max_before, top_k
 from tablekit.session import fresh_folder
-from tablekit.sources.files import read_csv_typed, write_csv
+from tablekit.sources.files import read_csv_typed, read_csv_untyped, write_csv
 from tablekit.sources.tables import load
 
 
@@ -171,7 +171,7 @@ def steady_sellers(sales: DataFrame, products: DataFrame, first: str = "2019-10"
              .where((F.col("u1") >= threshold) & (F.col("u2") >= threshold))
              .select(F.col("product").cast("long").alias("product"),
                      (F.col("u1") + F.col("u2")).cast("long").alias("total_sold")))
-    priced = join_small(units, catalog(products), "product")
+    priced = units.join(catalog(products), "product")
     return priced.select(
         "product", "item", "total_sold", "unit_price",
         (F.col("total_sold") * F.col("unit_price")).alias("total_value"))
@@ -213,7 +213,7 @@ def product_sales_value(sales: DataFrame, products: DataFrame) -> DataFrame:
     """``(product, item, units, unit_price, value)`` for products with a catalog row."""
     units = units_per_product(sales).select(F.col("product").cast("long").alias("product"),
                                             F.col("units").cast("long").alias("units"))
-    priced = join_small(units, catalog(products), "product")
+    priced = units.join(catalog(products), "product")
     return priced.select("product", "item", "units", "unit_price",
                          (F.col("units") * F.col("unit_price")).alias("value"))
 
@@ -230,7 +230,7 @@ def unknown_product_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     known = catalog(products).select(F.col("product").alias("known")).distinct()
     records = (distinct_records(sales, "id", "product", "sold")
                .withColumn("product_l", F.col("product").cast("long")))
-    unknown = join_small(records, known, records["product_l"] == known["known"], "left_anti")
+    unknown = records.join(known, records["product_l"] == known["known"], "left_anti")
     return (unknown.groupBy("product")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("sold").cast("long").alias("units")))
 
@@ -277,6 +277,25 @@ def late_sales_report(sales: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- over a folder of tables
 
+def catalog_price_list(products: DataFrame, path: str) -> DataFrame:
+    """``(product, item, unit_price)`` per catalog row, read from a CSV export of the catalog.
+
+    The catalog is written to the new folder ``path`` with a header and read back as text, the way
+    it arrives from the till system. Ids and prices that are not numbers are null.
+    """
+    write_csv(products, path, header=True)
+    exported = read_csv_untyped(products.sparkSession, path, header=True)
+    product = F.regexp_replace("id", r"^\s+|\s+$", "")
+    price = F.regexp_replace("value", r"^\s+|\s+$", "")
+    return exported.select(
+        F.when(product.rlike(r"^[+-]?[0-9]+\z"), product.try_cast("long")).alias("product"), "item",
+        text_to_double(price).alias("unit_price"))
+
+
+def catalog_price_list_at(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog_price_list(load(spark, folder, "products"), fresh_folder(spark, "catalog"))
+
+
 def steady_sellers_at(spark: SparkSession, folder: str) -> DataFrame:
     return steady_sellers(load(spark, folder, "shop_sales"), load(spark, folder, "products"))
 
@@ -407,3 +426,11 @@ EXPORT_MONTHLY_SALES_CSV_SQL = f"""
 SELECT id, time, product, sold FROM shop_sales
 WHERE starts_with(time, '2019-10-') AND {_VALID_TIME}
 """
+
+CATALOG_PRICE_LIST_SQL = r"""
+SELECT CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN try_cast(trim(id) AS BIGINT) END AS product,
+       item,
+       CASE WHEN regexp_full_match(trim(value), '[+-]?[0-9]+([.][0-9]+)?') THEN try_cast(trim(value) AS DOUBLE) END
+         AS unit_price
+FROM products
+"""

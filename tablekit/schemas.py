@@ -43,6 +43,8 @@ RAIL_LINKS = _schema("line_cd BIGINT, station_cd1 BIGINT, station_cd2 BIGINT")
 BROKER_MESSAGES = _schema(
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP_NTZ, key BINARY, "
     "value BINARY")
+GRAPH_PEOPLE = _schema("id BIGINT, name STRING, pos STRING")
+GRAPH_RELATIONS = _schema("src BIGINT, dst BIGINT, relation STRING")
 EMBEDDINGS = _schema("vec_id BIGINT, embedding ARRAY<FLOAT>, label INT")
 
 TABLES: dict[str, T.StructType] = {
@@ -59,4 +61,6 @@ TABLES: dict[str, T.StructType] = {
     "rail_links": RAIL_LINKS,
     "broker_messages": BROKER_MESSAGES,
     "embeddings": EMBEDDINGS,
+    "graph_people": GRAPH_PEOPLE,
+    "graph_relations": GRAPH_RELATIONS,
 }

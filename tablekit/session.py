@@ -76,16 +76,3 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the checkpoint root, for one run's exports or stream state."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
-def local_os_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` calls in local runs."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path

@@ -11,6 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Keep every text value as it is: spaces at the ends, quotes, backslashes, and empty text, which is
+# written in quotes while null is written as nothing.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+# Text with line breaks needs files to be read whole. U+0001 stands for no value, so empty text
+# in quotes is not taken for null.
+EXACT_READ = {**EXACT_TEXT, "multiLine": True, "nullValue": "\u0001"}
+# A file is read by one task, so large exports are cut into files of this many rows.
+FILE_ROWS = 1_000_000
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(value string)`` per text line of every file under ``path``."""
@@ -52,17 +60,20 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
             .option("header", header)
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", True)
+            .options(**EXACT_READ)
             .csv(path))
 
 
 def read_csv_untyped(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """All-string CSV named by its header, or ``_c0``, ``_c1``, ... without one."""
-    return spark.read.option("header", header).option("inferSchema", False).csv(path)
+    return (spark.read.option("header", header).option("inferSchema", False)
+            .options(**EXACT_READ).csv(path))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = False) -> None:
     """Write ``df`` as a CSV folder. ``mode`` is Spark's save mode (``overwrite``, ``errorifexists``, ...)."""
-    df.write.mode(mode).option("header", header).csv(path)
+    (df.write.mode(mode).option("header", header).option("maxRecordsPerFile", FILE_ROWS)
+       .options(**EXACT_TEXT).csv(path))
 
 
 def write_csv_partitioned(df: DataFrame, path: str, by: str | Sequence[str],
@@ -75,7 +86,8 @@ def write_csv_partitioned(df: DataFrame, path: str, by: str | Sequence[str],
     """
     cols = [by] if isinstance(by, str) else list(by)
     (df.hint("rebalance", *cols)
-       .write.mode(mode).option("header", header)
+       .write.mode(mode).option("header", header).option("maxRecordsPerFile", FILE_ROWS)
+       .options(**EXACT_TEXT)
        .partitionBy(*cols)
        .csv(path))
 

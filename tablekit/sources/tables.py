@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.schemas import TABLES
@@ -24,12 +22,9 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_path(path: str) -> str:
-    """A path the file stream source accepts: a table folder as is, a single local file as a
-    glob matching only that file (the source needs a folder or a pattern to list)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    """A pattern that matches only ``path``. The file stream source lists what a pattern matches,
+    so a table may be a folder or a single file on any storage."""
+    return path[:-1] + "[" + path[-1] + "]"
 
 
 def load_stream(spark: SparkSession, folder: str, name: str,

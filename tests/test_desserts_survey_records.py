@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tablekit import schemas
+from tablekit.functions.features import parse_vector
 from tablekit.plans import desserts, records, survey
 from tests.oracle import assert_same
 
@@ -77,9 +78,8 @@ def test_price_band_export_layouts(spark, scratch):
     assert "price_range=__HIVE_DEFAULT_PARTITION__" in folders and "price_range=5000" in folders
     band = desserts.read_price_band(spark, parts, 5000)
     assert [tuple(r) for r in band.collect()] == [("b", "B", 5000, None, 5000)]
-    assert "PartitionFilters: [isnotnull(price_range" in band._jdf.queryExecution().executedPlan().toString() \
-        or "price_range = 5000" in band._jdf.queryExecution().executedPlan().toString() \
-        or "PartitionFilters" in band._jdf.queryExecution().executedPlan().toString()
+    plan = band._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(price_range" in plan
     with pytest.raises(Exception):
         desserts.export_price_bands(menu, flat, os.path.join(scratch, "other"))
 
@@ -186,3 +186,34 @@ def test_counts_observed_while_quarantine_is_written(spark, scratch):
     got = records.count_sundays_with_quarantine(lines, path)
     assert [tuple(r) for r in got.collect()] == [(1, 2, 1)]
     assert [r.line_id for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_csv_exports_keep_every_value(spark, scratch):
+    # Made-up names with everything that CSV can spoil.
+    rows = [(" M1 ", " x ", 1500, 1), ("M2", "", 1500, 2), ("M3", None, None, None), ("M4", "a\nb", 2500, 3),
+            ("M5", 'q"uo,te\\', 2500, 4), ("M5", 'q"uo,te\\', 2500, 4), ("M6", '\\"', 2500, 4)]
+    menu = spark.createDataFrame(rows, schemas.DESSERT_MENU)
+    flat, parts = os.path.join(scratch, "flat"), os.path.join(scratch, "parts")
+    written = desserts.export_price_bands(menu, flat, parts)
+    key = str
+    assert sorted((tuple(r)[1:] for r in written.collect()), key=key) == sorted(rows, key=key)
+    band = desserts.read_price_band(spark, parts, 2000).select("menuId", "name", "price", "kcal")
+    assert sorted(map(tuple, band.collect())) == sorted(r for r in rows if r[2] == 2500)
+
+
+def test_ordered_items_are_reduced_before_the_anti_join(spark, sf_small):
+    plan = desserts.unsold_menu_items_at(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [menuId" in plan[plan.index("LeftAnti"):]
+
+
+def test_class_counts_do_not_number_lines(spark, sf_small):
+    plan = records.activity_class_counts_at(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and plan.count("Exchange") <= 5
+
+
+def test_sensor_fields_must_be_plain_numbers(spark):
+    for bad in ("NaN", "12d"):
+        with pytest.raises(Exception, match="not a valid double"):
+            spark.createDataFrame([(f"1.0 {bad}",)], "v string").select(parse_vector("v")).collect()
+    good = spark.createDataFrame([(" 1.5e-3  -2 .5",)], "v string").select(parse_vector("v")).first()[0]
+    assert good == [0.0015, -2.0, 0.5]

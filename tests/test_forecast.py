@@ -172,3 +172,15 @@ def test_standardize_hand_case(spark):
                        "2019-01-03": (1.0, 0.0, 0.0)}
     plain = {r.date: r.avg_temp for r in forecast.standardized_features(weather, sales, with_mean=False).collect()}
     assert plain == {"2019-01-01": 1.0, "2019-01-02": 2.0, "2019-01-03": 3.0}
+
+
+def test_forecasts_answer_when_it_never_snows(spark, sf_tiny):
+    weather = spark.read.parquet(f"{sf_tiny}/weather_daily.parquet").withColumn("total_snowfall", F.lit(0.0))
+    sales = spark.read.parquet(f"{sf_tiny}/shop_daily_sales.parquet")
+    errors = {r.feature_set: r.rmse for r in forecast.model_rmse(weather, sales).collect()}
+    assert errors["base"] == pytest.approx(errors["with_snow"])
+    assert forecast.scenario_predictions(weather, sales).count() == 5
+    exact = forecast.tuned_sales_forecast(weather, sales).collect()
+    assert {r.feature_set for r in exact} == {"base"}
+    searched = forecast.tuned_sales_forecast_pipeline(weather, sales).collect()
+    assert [r.prediction for r in exact] == pytest.approx([r.prediction for r in searched], rel=1e-4)

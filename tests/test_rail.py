@@ -171,3 +171,41 @@ def test_routes_on_tables_equal_python(spark, data_root, scale):
            for r in rail.rail_shortest_paths(stations_df, links_df, source).collect()}
     want = _python_routes(stations_df.collect(), links_df.collect(), source)
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd"])
+def test_network_parts_equal_union_find(spark, request, which):
+    folder = request.getfixturevalue(which)
+    stations = spark.read.parquet(f"{folder}/rail_stations.parquet").select("station_cd", "station_g_cd")
+    links = spark.read.parquet(f"{folder}/rail_links.parquet").select("station_cd1", "station_cd2")
+    parent = {}
+
+    def find(code):
+        parent.setdefault(code, code)
+        while parent[code] != code:
+            parent[code] = parent[parent[code]]
+            code = parent[code]
+        return code
+
+    for a, b in stations.collect() + links.collect():
+        a, b = find(a), find(b)
+        parent[max(a, b)] = min(a, b)
+    sizes = {}
+    for code in parent:
+        sizes[find(code)] = sizes.get(find(code), 0) + 1
+    got = {r.id: (r.part, r.vertices) for r in rail.rail_network_parts_at(spark, folder).collect()}
+    assert got == {code: (find(code), sizes[find(code)]) for code in parent}
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    from tablekit.operators.graph import connected_components
+    edges = [(i, i + 1) for i in range(100, 160)] + [(500 + i, 999) for i in range(50)] + [(7, 7)]
+    got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()))
+    assert got == {i: 100 for i in range(100, 161)} | {i: 500 for i in [*range(500, 550), 999]}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd"])
+def test_people_graph_matches_sql(spark, request, which):
+    from tablekit.plans import people
+    folder = request.getfixturevalue(which)
+    assert_same(people.people_graph_roles_at(spark, folder), folder, people.PEOPLE_GRAPH_ROLES_SQL)

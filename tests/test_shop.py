@@ -82,7 +82,7 @@ def test_clean_sales_table_has_both_outcomes(spark, scratch):
     path = f"{scratch}/clean"
     valid = shop.write_clean_shop_sales(sales, path)
     assert [tuple(r)[0] for r in valid.collect()] == [1]
-    assert "PartitionFilters" in valid._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(" in valid._jdf.queryExecution().executedPlan().toString()
     bad = {r.id: r.reason for r in shop.read_sales_quarantine(spark, path).collect()}
     assert bad == {2: "bad_time", 3: "null_product"}
 
@@ -121,3 +121,17 @@ def test_copies_of_one_record_count_once(spark):
            for r in shop.product_units_by_month(sales).collect()}
     assert got[(7, "2019-10")] == (1, 5)
     assert sum(v[0] for v in got.values()) == 2000
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd"])
+def test_catalog_price_list_matches_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(shop.catalog_price_list_at(spark, folder), folder, shop.CATALOG_PRICE_LIST_SQL)
+
+
+def test_catalog_values_that_are_not_plain_numbers(spark, scratch):
+    # Made-up catalog rows.
+    rows = spark.createDataFrame([(" 007 ", "a\nb", "12d"), ("x", "", "NaN"), ("8", None, " 4900.0")],
+                                 schemas.PRODUCTS)
+    got = sorted(map(tuple, shop.catalog_price_list(rows, f"{scratch}/csv").collect()), key=str)
+    assert got == [(7, "a\nb", None), (8, None, 4900.0), (None, "", None)]

@@ -135,12 +135,21 @@ def test_micro_batch_counts_restart_every_batch(spark, scratch):
 
 def test_kafka_source_needs_its_connector(spark):
     from tablekit.streaming.sources import stream_kafka
-    try:
-        df = stream_kafka(spark, "localhost:9092", ["shop.orders", "shop.chat"])
-    except Exception as exc:
-        assert "kafka" in str(exc).lower()
-    else:
-        assert {"topic", "partition", "offset", "timestamp", "key", "value"} <= set(df.columns)
+    if spark._jvm.org.apache.spark.util.Utils.classIsLoadable("org.apache.spark.sql.kafka010.KafkaSourceProvider"):
+        pytest.skip("the Kafka connector is on the classpath")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        stream_kafka(spark, "localhost:9092", ["shop.orders", "shop.chat"])
+
+
+@pytest.mark.parametrize("prefix", ["", "file:", "file://"])
+def test_results_read_back_however_the_path_is_written(spark, scratch, prefix):
+    watched = os.path.join(scratch, "in")
+    os.makedirs(watched)
+    _drop(watched, "1.txt", "a b a\n")
+    out = f"{prefix}{scratch}/out"
+    assert jobs.read_micro_batch_word_counts(spark, out).count() == 0
+    jobs.micro_batch_word_counts(stream_files(spark, watched).select("value"), out, f"{scratch}/ckpt")
+    assert jobs.read_micro_batch_word_counts(spark, out).count() == 2
 
 
 def test_watched_folder_counts_per_file(spark, scratch):
