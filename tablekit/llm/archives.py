@@ -131,7 +131,7 @@ class WarcReader(DataSourceReader):
     def read(self, split: Split) -> Iterator[pa.RecordBatch]:
         store, _ = open_store(self.path)
         if split.end is None:
-            raw = store.open_input_stream(split.path, compression=None)
+            raw = store.open_input_file(split.path)
         else:
             with store.open_input_file(split.path) as file:
                 raw = io.BytesIO(file.read_at(split.end - split.start, split.start))

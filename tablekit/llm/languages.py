@@ -112,7 +112,7 @@ class LanguageModel:
             [np.zeros((0, len(self.langs)))]
             + [self.word_scores(words[at:at + WORDS_AT_ONCE])
                for at in range(0, len(words), WORDS_AT_ONCE)])
-        return np.array([scores[text].sum(0) for text in codes]).reshape(-1, len(self.langs))
+        return np.array([scores[text].sum(0) for text in codes]).reshape(len(texts), len(self.langs))
 
     def identify(self, text: str) -> Column:
         """Struct of the likeliest language and its probability among all learned ones."""

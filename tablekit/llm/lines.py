@@ -139,20 +139,21 @@ def keep_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
 
 
 def drop_shared_lines(documents: DataFrame) -> DataFrame:
-    """Every input column, plus ``lines``: a struct of n_lines, n_dropped and kept_text.
+    """``document`` (a struct of all input columns) and ``lines`` (n_lines, n_dropped, kept_text).
 
     A null text counts as one empty line and is kept as empty text. Rows that repeat a ``doc_id``
     count as one document, and each loses the lines that the id loses.
     """
     bitmaps = shared_line_bitmaps(documents)
     keep = F.arrow_udf(keep_lines, "n_lines BIGINT, n_dropped BIGINT, kept_text STRING")
-    return (documents.alias("d").join(bitmaps.alias("b"), F.expr("d.doc_id = b.doc_id"), "left")
-            .select("d.*", keep("d.text", "b.keep").alias("lines")))
+    return (documents.select(F.struct("*").alias("document"))
+            .join(bitmaps, F.col("document.doc_id") == F.col("doc_id"), "left")
+            .select("document", keep("document.text", "keep").alias("lines")))
 
 
 def dedup_lines_at(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: lines before, lines dropped and the SHA-256 of the text that stays."""
     documents = load(spark, folder, "documents").select("doc_id", "text")
     return drop_shared_lines(documents).select(
-        "doc_id", "lines.n_lines", "lines.n_dropped",
+        "document.doc_id", "lines.n_lines", "lines.n_dropped",
         F.sha2("lines.kept_text", 256).alias("kept_sha256"))
