@@ -25,14 +25,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that several documents share only in the first of them."""
-    kept = lines.drop_shared_lines(docs)
-    changed = {"text": F.when(F.col("lines.n_dropped") > 0, F.col("lines.kept_text"))
-               .otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("lines.n_dropped") > 0,
-                                    F.length("lines.kept_text").cast(docs.schema["n_chars"].dataType)
-                                    ).otherwise(F.col("n_chars"))
-    return kept.withColumns(changed).select(docs.columns)
+    changed = {"text": F.col("lines.kept_text"), "n_chars": F.length("lines.kept_text").cast("long")}
+    dropped = F.col("lines.n_dropped") > 0
+    return lines.drop_shared_lines(docs).select(*[
+        (F.when(dropped, changed[name]).otherwise(F.col("document")[name]) if name in changed
+         else F.col("document")[name]).alias(name) for name in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
