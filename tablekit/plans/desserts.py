@@ -133,6 +133,30 @@ def unsold_menu_items(menu: DataFrame, orders: DataFrame) -> DataFrame:
             .join(ordered, "menuId", "left_anti"))
 
 
+def items_ordered_together(menu: DataFrame, orders: DataFrame) -> DataFrame:
+    """``(first_item, second_item, slips, confidence, lift)`` for every ordered pair of menu items
+    that some slip holds together.
+
+    ``confidence`` is the share of the first item's slips that also hold the second, ``lift`` that
+    share over the second item's share of all slips. A slip becomes one row with its distinct items,
+    so pairs are made inside rows and only their counts are shuffled.
+    """
+    listed = distinct_menu(menu).select("menuId")
+    slips = (orders.select("orderId", "menuId").join(listed, "menuId", "left_semi")
+             .groupBy("orderId").agg(F.collect_set("menuId").alias("items")))
+    total = slips.count()
+    held = slips.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("held"))
+    pairs = (slips.select(F.explode("items").alias("first_item"), "items")
+             .select("first_item", F.explode("items").alias("second_item"))
+             .where("first_item != second_item")
+             .groupBy("first_item", "second_item").agg(F.count(F.lit(1)).alias("slips")))
+    confidence = F.col("slips") / F.col("first_held")
+    return (pairs.join(held.toDF("first_item", "first_held"), "first_item")
+            .join(held.toDF("second_item", "second_held"), "second_item")
+            .select("first_item", "second_item", "slips", confidence.alias("confidence"),
+                    (confidence / (F.col("second_held") / F.lit(total))).alias("lift")))
+
+
 def banded_menu(menu: DataFrame) -> DataFrame:
     """Menu rows (repeats kept) with ``price_range`` in front of the original columns."""
     return menu.select(band("price", PRICE_BAND_WIDTH).alias("price_range"),
@@ -168,6 +192,10 @@ def order_line_amounts_at(spark: SparkSession, folder: str) -> DataFrame:
     return order_line_amounts(*_menu_orders(spark, folder))
 
 
+def items_ordered_together_at(spark: SparkSession, folder: str) -> DataFrame:
+    return items_ordered_together(*_menu_orders(spark, folder))
+
+
 def order_totals_at(spark: SparkSession, folder: str) -> DataFrame:
     return order_totals(*_menu_orders(spark, folder))
 
@@ -279,3 +307,13 @@ UNSOLD_MENU_ITEMS_SQL = f"""
 SELECT menuId, name, price FROM {_MENU} m
 WHERE menuId NOT IN (SELECT menuId FROM dessert_orders WHERE menuId IS NOT NULL)
 """
+
+ITEMS_ORDERED_TOGETHER_SQL = """
+WITH s AS (SELECT DISTINCT orderId, menuId FROM dessert_orders WHERE menuId IN (SELECT menuId FROM dessert_menu)),
+h AS (SELECT menuId, count(*) AS held FROM s GROUP BY menuId),
+p AS (SELECT a.menuId AS first_item, b.menuId AS second_item, count(*) AS slips
+      FROM s a JOIN s b ON a.orderId = b.orderId AND a.menuId <> b.menuId GROUP BY 1, 2)
+SELECT first_item, second_item, slips, slips / f.held AS confidence,
+       (slips / f.held) / (g.held / (SELECT count(DISTINCT orderId) FROM s)) AS lift
+FROM p JOIN h f ON f.menuId = first_item JOIN h g ON g.menuId = second_item
+"""

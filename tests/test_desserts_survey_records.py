@@ -217,3 +217,9 @@ def test_sensor_fields_must_be_plain_numbers(spark):
             spark.createDataFrame([(f"1.0 {bad}",)], "v string").select(parse_vector("v")).collect()
     good = spark.createDataFrame([(" 1.5e-3  -2 .5",)], "v string").select(parse_vector("v")).first()[0]
     assert good == [0.0015, -2.0, 0.5]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd"])
+def test_items_ordered_together_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(desserts.items_ordered_together_at(spark, folder), folder, desserts.ITEMS_ORDERED_TOGETHER_SQL)
