@@ -112,10 +112,12 @@ def find_templates(documents: DataFrame, templates: Sequence[tuple[str, str]] =
                  for at, token in enumerate(ranked[:len(ranked) - needed + 1])]
     prefixes = documents.sparkSession.createDataFrame(
         rows, "token STRING, at INT, template ARRAY<STRING>, needed INT, license STRING")
-    fewest = min(row[3] for row in rows)
+    fewest, rarest = min(row[3] for row in rows), sorted({row[0] for row in rows})
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(BLOCK_STEP))
     blocks = (documents.select("doc_id", plain_text("text").alias("plain"))
               .select("doc_id", words_of("plain").alias("words"))
+              # Most documents hold none of the rarest tokens, so no block of theirs can match.
+              .where(F.arrays_overlap("words", F.lit(rarest)))
               .select("doc_id", F.explode(F.transform(
                   starts, lambda start: F.slice("words", start, BLOCK_WORDS))).alias("words"))
               .select("doc_id", F.array_intersect(F.lit(tokens), "words").alias("block"))
