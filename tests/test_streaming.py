@@ -112,6 +112,46 @@ def test_running_totals_continue_after_restart(spark, scratch):
     assert run() == {"a": 3, "b": 1, "c": 1}
 
 
+def test_running_totals_are_folded(spark, scratch):
+    watched, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(watched)
+    for number in range(5):
+        _drop(watched, f"{number}.txt", f"a w{number}\n")
+        jobs.running_word_totals(stream_files(spark, watched).select("value"), out, ckpt, fold_batches=2)
+    # Restarts may add batches without input, so only the totals and the fold itself are fixed.
+    assert len(os.listdir(f"{out}-folded")) >= 2
+    totals = jobs.read_running_word_totals(spark, out)
+    assert {r.word: r["count"] for r in totals.collect()} == {"a": 5, **{f"w{n}": 1 for n in range(5)}}
+    # Batches before the folded table are no longer read.
+    jobs._write_batch(out)(spark.createDataFrame([("unread", 1)], "word string, count long"), 0)
+    assert jobs.read_running_word_totals(spark, out).where("word = 'unread'").isEmpty()
+
+
+def test_state_of_delivered_messages_stays_small():
+    import numpy as np
+    import pandas as pd
+
+    class State:
+        exists, value = False, None
+
+        @property
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.exists, self.value = True, value
+
+    state = State()
+    offsets = np.arange(jobs.BLOCK_OFFSETS)
+    for part in np.array_split(np.random.default_rng(1).permutation(offsets), 5):
+        repeated = np.append(part, part[:100])
+        frame = pd.DataFrame({"offset": repeated, "block": 0})
+        (new,) = jobs.first_deliveries((), iter([frame]), state)
+        assert new["offset"].tolist() == part.tolist()
+    (new,) = jobs.first_deliveries((), iter([pd.DataFrame({"offset": offsets, "block": 0})]), state)
+    assert new.empty and len(state.value[0]) < 100
+
+
 def test_interval_boundaries(spark):
     from tablekit.functions.dates import floor_to_seconds
     df = spark.createDataFrame([(dt.datetime(2019, 1, 1, 0, 0, 9, 999999),),
