@@ -12,7 +12,7 @@ cross-validated jobs use ``pyspark.ml`` pipelines (``StandardScaler``, ``LinearR
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -26,6 +26,7 @@ from tablekit.functions.features import weekend_flag
 from tablekit.operators.regression import (cross_validate, fit_linear, fold_of,
                                            normal_equations, normal_equations_by,
                                            solve_any_rank, split_side)
+from tablekit.session import fresh_folder
 from tablekit.sources.tables import load
 
 FEATURES = ["avg_temp", "rainfall", "weekend"]
@@ -271,6 +272,36 @@ def tuned_sales_forecast_pipeline(weather: DataFrame, sales: DataFrame, folds: i
         rows.unpersist()
 
 
+def fit_takings_model(rows: DataFrame, model_path: str) -> None:
+    """Fit label on ``FEATURES`` and save the model, feature preparation included, as ``model_path``.
+
+    Least squares with an intercept and no regularisation. A feature that never varies gets
+    weight 0. Fails without rows.
+    """
+    if rows.isEmpty():
+        raise ValueError("there are no labelled rows to fit the takings model to")
+    steps = [VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+             LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, tol=1e-12)]
+    Pipeline(stages=steps).fit(rows).save(model_path)
+
+
+def takings_backtest(weather: DataFrame, sales: DataFrame, model_path: str,
+                     train_year: str = "2019", test_year: str = "2020") -> DataFrame:
+    """``(month, rows, mean_sale, mean_forecast, rmse)`` of the test year's forecasts.
+
+    The model is fitted on the train year alone, saved as ``model_path`` and loaded from there.
+    """
+    rows = labelled_rows(weather, sales)
+    year = F.substring("date", 1, 4)
+    fit_takings_model(rows.where(year == train_year), model_path)
+    forecasts = PipelineModel.load(model_path).transform(rows.where(year == test_year))
+    return (forecasts.groupBy(F.substring("date", 1, 7).alias("month"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("label").alias("mean_sale"),
+                 F.avg("prediction").alias("mean_forecast"),
+                 F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("rmse")))
+
+
 # ---------------------------------------------------------------- over a folder of tables
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -313,6 +344,10 @@ def sales_regression_at(spark: SparkSession, folder: str) -> DataFrame:
     return sales_regression(*_tables(spark, folder))
 
 
+def takings_backtest_at(spark: SparkSession, folder: str) -> DataFrame:
+    return takings_backtest(*_tables(spark, folder), fresh_folder(spark, "takings-model"))
+
+
 def tuned_sales_forecast_at(spark: SparkSession, folder: str) -> DataFrame:
     return tuned_sales_forecast(*_tables(spark, folder))
 

@@ -19,6 +19,8 @@ from tablekit.functions.dates import iso_weekday, parse_yyyymmdd
 from tablekit.functions.features import (activity_name, parse_label, parse_vector,
                                          try_parse_label)
 from tablekit.functions.text import is_blank
+from tablekit.operators.classification import fit_gaussian_classes, likeliest_class
+from tablekit.operators.regression import fold_of
 from tablekit.operators.relational import pair_by_position
 from tablekit.session import fresh_folder
 from tablekit.sources.tables import load
@@ -154,6 +156,21 @@ def activity_class_counts(lines: DataFrame) -> DataFrame:
             .select("label", activity_name("label").alias("activity"), "samples"))
 
 
+def recognise_activities(examples: DataFrame, folds: int = 3, seed: int = 11) -> DataFrame:
+    """``(run, position, label, fold, prediction)``: each example predicted by a model without it.
+
+    ``examples`` are rows of ``activity_training_set``. Those with equally many features are
+    learned together, and the examples of a fold are predicted from the other folds; ``prediction``
+    is null where those hold none. The fold depends on run, position and seed alone.
+    """
+    folded = (examples.withColumn("fold", fold_of(["run", "position"], folds, seed))
+              .withColumn("width", F.size("features")))
+    models = fit_gaussian_classes(folded, ["width"], "fold", folds)
+    return (folded.join(models, ["width", "fold"], "left")
+            .select("run", "position", "label", "fold",
+                    likeliest_class("features", "classes").alias("prediction")))
+
+
 # ---------------------------------------------------------------- over a folder of tables
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,6 +199,10 @@ def activity_training_set_at(spark: SparkSession, folder: str) -> DataFrame:
     return write_activity_training_set(_lines(spark, folder), f"{out}/examples", f"{out}/mismatched")
 
 
+def recognise_activities_at(spark: SparkSession, folder: str) -> DataFrame:
+    return recognise_activities(activity_training_set_at(spark, folder))
+
+
 def activity_class_names_at(spark: SparkSession, folder: str) -> DataFrame:
     return activity_class_names(_lines(spark, folder))
 

@@ -184,3 +184,34 @@ def test_forecasts_answer_when_it_never_snows(spark, sf_tiny):
     assert {r.feature_set for r in exact} == {"base"}
     searched = forecast.tuned_sales_forecast_pipeline(weather, sales).collect()
     assert [r.prediction for r in exact] == pytest.approx([r.prediction for r in searched], rel=1e-4)
+
+
+def test_backtest_matches_numpy(spark, labelled, scratch):
+    weather, sales, rows = labelled
+    train = [r for r in rows if r["date"].startswith("2019")]
+    weights, _ = _numpy_fit(train, forecast.FEATURES)
+    want = {}
+    for r in rows:
+        if r["date"].startswith("2020"):
+            forecasted = weights[0] + sum(w * r[c] for w, c in zip(weights[1:], forecast.FEATURES))
+            want.setdefault(r["date"][:7], []).append((r["label"], forecasted))
+    got = forecast.takings_backtest(weather, sales, f"{scratch}/model").collect()
+    assert sorted(r.month for r in got) == sorted(want)
+    for r in got:
+        label, forecasted = np.array(want[r.month]).T
+        assert r.rows == len(label)
+        assert np.allclose([r.mean_sale, r.mean_forecast, r.rmse],
+                           [label.mean(), forecasted.mean(), np.sqrt(((forecasted - label) ** 2).mean())])
+
+
+def test_backtest_without_rain_or_training_rows(spark, labelled, scratch):
+    weather, sales, _ = labelled
+    dry = weather.withColumn("rainfall", F.lit(0.0))
+    rows = [r for r in forecast.labelled_rows(dry, sales).collect() if r["date"].startswith("2019")]
+    weights, _ = _numpy_fit(rows, ["avg_temp", "weekend"])
+    january = [r for r in forecast.labelled_rows(dry, sales).collect() if r["date"].startswith("2020-01")]
+    want = np.mean([weights[0] + weights[1] * r["avg_temp"] + weights[2] * r["weekend"] for r in january])
+    got = forecast.takings_backtest(dry, sales, f"{scratch}/dry").where("month = '2020-01'").first()
+    assert math.isclose(got.mean_forecast, want, rel_tol=1e-6)
+    with pytest.raises(ValueError, match="no labelled rows"):
+        forecast.takings_backtest(weather, sales, f"{scratch}/none", train_year="1999")

@@ -14,6 +14,7 @@ from tablekit.functions.numbers import amount, band, text_to_double, text_to_lon
 from tablekit.plans import shop, survey
 from tablekit.sources.files import read_csv_typed, read_csv_untyped, read_lines, write_csv
 from tablekit.sources.generate import generate_responses, generate_sales
+from tests.oracle import assert_same
 
 
 def test_generated_sales_ignore_partitioning(spark):
@@ -160,3 +161,19 @@ def test_band_truncates_toward_zero_like_python(spark):
         assert got == [None if v is None else int(v / width) * width for v in values]
 
     check()
+
+
+def test_generated_tables_compared_with_given(spark, sf_small, odd):
+    from tablekit.sources import generate
+    assert_same(generate.compare_with_generated_at(spark, sf_small), sf_small,
+                generate.COMPARE_WITH_GENERATED_SQL)
+    rows = generate.compare_with_generated_at(spark, odd).collect()
+    assert len(rows) == 6 and all(r.given_rows == r.generated_rows for r in rows)
+
+
+def test_comparison_of_empty_tables(spark, scratch):
+    from tablekit import schemas
+    from tablekit.sources import generate
+    rows = generate.compare_with_generated(spark.createDataFrame([], schemas.SHOP_SALES),
+                                           spark.createDataFrame([], schemas.SURVEY_RESPONSES), scratch).collect()
+    assert {tuple(r)[2:] for r in rows} == {(0, 0, None, None, None, None)}
