@@ -55,7 +55,12 @@ class WordIds(dict):
         return self[word]
 
     def encode(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), "<u4")
+        # The tokenizer ignores case, so words that differ in case share their ids. Before combining
+        # marks (which begin with this byte) case does matter: some pairs have a single character
+        # for the small letter only.
+        if b"\xcc" not in text:
+            text = text.lower()
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
 
 
 word_ids = lru_cache(maxsize=1)(WordIds)

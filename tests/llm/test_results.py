@@ -119,6 +119,21 @@ def test_packed_sequences_are_full_and_hold_every_token_once():
     assert all(len({size for (size, _), step in zip(sequences, steps) if step == s}) == 1 for s in set(steps))
 
 
+def test_ids_of_words_equal_ids_of_the_text(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, packing.TOKENIZER_FILE)
+    whole, by_word = Tokenizer.from_file(path), packing.WordIds(path)
+    # Made-up texts of letters, marks, signs and white space in any order. The first three differ in
+    # whether a letter and its mark are one character.
+    texts = ["T\u0308 t\u0308", "H\u0331 J\u030c W\u030a", "A\u030a I\u0307", "DON'T don't 'S", "ΟΔΟΣ Σ", "  "]
+    rng = random.Random(11)
+    signs = "aBİßΣñ漢한0９'sST.,-<|>\u0301\u0308\u0331\u00a0\u2028\u200b\x1c\x85\x00😀 \n\t\r\x0b\x0c  "
+    texts += ["".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(3000)]
+    for text in texts:
+        assert by_word.encode(text.encode()).tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_token_counts_equal_greedy_matching():
     rng = random.Random(6)
     tokens = [bytes([b]) for b in range(256)] + list({
