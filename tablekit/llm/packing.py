@@ -8,6 +8,7 @@ are full, so none needs padding.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_right, insort
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ STEP_TOKENS = 65_536
 POOL_TOKENS = 4_000_000
 MEMO_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
+PUNCTUATION = string.punctuation.encode()
 
 PIECES = ("doc_id BIGINT, start BIGINT, length BIGINT, ids_crc32 BIGINT, doc_tokens BIGINT, "
           "sequence_id BIGINT, offset BIGINT, context_size BIGINT, step_group BIGINT")
@@ -50,6 +52,11 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MEMO_WORDS:
             self.clear()
+        # Punctuation after a letter or digit makes tokens of its own.
+        bare = word.rstrip(PUNCTUATION)
+        if bare != word and bare[-1:].isalnum():
+            self[word] = self[bare] + self[word[len(bare):]]
+            return self[word]
         ids = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
         self[word] = np.array(ids, "<u4").tobytes()
         return self[word]
