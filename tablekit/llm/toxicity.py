@@ -20,11 +20,10 @@ from tablekit.session import checkpoint_root
 # About this many toxic and as many unlabelled texts are trained on, drawn from the whole table.
 SAMPLE_TEXTS = 10_000
 # A feature is whether a text holds a word, or a word that begins with so many bytes. It must be this
-# much more frequent in toxic texts (as a log likelihood ratio) than chance explains; of such features
-# the clearest stay.
+# much more frequent in toxic texts (as a log likelihood ratio) than chance explains. All such features
+# are kept, as a rare insult may be all that marks a text; the bounded sample bounds their number.
 STEM_BYTES = (4, 5, 6)
 MIN_EVIDENCE = 12.0
-MAX_FEATURES = 100
 STEPS = 400
 LEARNING_RATE = 0.1
 THRESHOLD = 0.3
@@ -125,11 +124,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_texts: int = SA
         return empty
     by_chance = sizes[True] / sizes[False] * (F.col("in_other") + 1)
     evidence = F.col("in_toxic") * F.log(F.col("in_toxic") / by_chance) - F.col("in_toxic") + by_chance
-    clearest = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
-                .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_other"))
-                .where((F.col("in_toxic") > by_chance) & (evidence >= MIN_EVIDENCE))
-                .orderBy(evidence.desc(), "feature").limit(MAX_FEATURES).collect())
-    model = WordClassifier([bytes(row["feature"]) for row in clearest])
+    telling = (sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+               .agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_other"))
+               .where((F.col("in_toxic") > by_chance) & (evidence >= MIN_EVIDENCE))
+               .select("feature").collect())
+    model = WordClassifier(sorted(bytes(row["feature"]) for row in telling))
     texts: dict[bool, list[list[int]]] = {True: [], False: []}
     known = F.arrow_udf(model.known, "array<int>")("features").alias("places")
     for row in sample.select("toxic", known).collect():

@@ -184,6 +184,18 @@ def test_held_out_languages_and_toxic_texts(spark, data_root):
     assert len(tests) > 200 and np.mean([r.predicted == (r.doc_id % 5 == 0) for r in tests]) > 0.98
 
 
+def test_toxic_texts_with_many_different_insults(spark):
+    # Made-up insults, one in each toxic text, among made-up words.
+    rng = random.Random(12)
+    insults = words(rng, 80, "ijklmnopqr", 9)
+    rows = [(i, " ".join(words(rng, 20) + [rng.choice(insults)] * (i % 5 == 0))) for i in range(20_000)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(20_000)], "doc_id long, quality int, toxic int")
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    tests = scored.where("held_out").collect()
+    assert np.mean([r.predicted for r in tests if r.doc_id % 5 == 0]) > 0.98
+    assert np.mean([r.predicted for r in tests if r.doc_id % 5]) < 0.02
+
+
 def test_repeated_windows():
     cases = {b"a b c a b c": 6, b"a b c d a b c": 6, b"a a a a": 4, b"a b c": 0, b"x a b c y a b c z": 6}
     assert {text: quality.repeated_window_words(text.split()) for text in cases} == cases
