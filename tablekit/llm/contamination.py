@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +48,18 @@ class Seed:
         return starts, (words * self.weights).sum(1, dtype=np.uint64)
 
 
+def short_masks(size: int) -> list[np.ndarray]:
+    """Places to compare for an item of ``size`` words, too short for a passage.
+
+    The places are dealt into two groups more than words may be replaced, and each mask leaves out
+    as many groups as words may be replaced. So wherever those are, one mask compares none of them.
+    """
+    replaced = size - math.ceil(MIN_SIMILARITY * size)
+    group = np.arange(size) % (replaced + 2)
+    return [np.flatnonzero(~np.isin(group, left_out))
+            for left_out in combinations(range(replaced + 2), replaced)]
+
+
 class Benchmark:
     """Items as word codes, indexed by spaced seeds."""
 
@@ -62,17 +76,18 @@ class Benchmark:
         self.words = np.full(int((lengths + 1).sum()), -1, np.int64)
         for begin, (_, words) in zip(self.begin, items):
             self.words[begin:begin + len(words)] = code_words(words, self.codes)
-        # An item too short for a passage is found by all its words.
-        whole = sorted({"1" * int(n) for n in lengths if n < OVERLAP_WORDS})
+        masks = [(None, np.flatnonzero(np.array(list(mask)) == "1")) for mask in SEEDS]
+        # Items too short for a passage have masks of their own, which fit only from their first word.
+        masks += [(size, places) for size in sorted({int(n) for n in lengths if n < OVERLAP_WORDS})
+                  for places in short_masks(size)]
         random = np.random.default_rng(1)
         self.seeds = []
-        for mask in (*SEEDS, *whole):
-            places = np.flatnonzero(np.array(list(mask)) == "1")
+        for size, places in masks:
             weights = random.integers(1, 2 ** 63, len(places), dtype=np.uint64) | np.uint64(1)
             seed = Seed(places, weights)
             starts, hashes = seed.hash_places(self.words)
-            if mask in whole:
-                alone = np.isin(starts, self.begin[lengths == len(mask)])
+            if size is not None:
+                alone = np.isin(starts, self.begin[lengths == size])
                 starts, hashes = starts[alone], hashes[alone]
             order = np.argsort(hashes, kind="stable")
             seed.hashes, seed.starts = hashes[order], starts[order]

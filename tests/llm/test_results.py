@@ -101,6 +101,22 @@ def test_passages_with_replaced_words(spark):
         assert sorted((r.doc_id, r.item_id, r.first_word, r.last_word) for r in got) == [(2, 8, 1, 2), (3, 9, 0, 39)]
 
 
+def test_short_items_with_replaced_words():
+    rng = random.Random(13)
+    items = {size: words(rng, size, size=6) for size in range(1, 13)}
+    index = contamination.Benchmark([(size, [word.encode() for word in item]) for size, item in items.items()])
+    for size, item in items.items():
+        allowed = size // 5
+        for count in range(allowed + 2):
+            for places in combinations(range(size), count):
+                changed = ["replaced" if place in places else word for place, word in enumerate(item)]
+                for around in (0, 5):
+                    text = words(rng, around) + changed + words(rng, around)
+                    found = list(index.passages(code_words([word.encode() for word in text], index.codes)))
+                    want = [(size, around, around + size - 1, (size - count) / size)] if count <= allowed else []
+                    assert found == want
+
+
 def test_packed_sequences_are_full_and_hold_every_token_once():
     rng = random.Random(5)
     lengths = [(rng.choice((1, 5, 60, 300, 700, 5000)) + rng.randrange(50), doc, 0) for doc in range(400)]
