@@ -10,8 +10,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablekit.llm.texts import code_words, load, plain_words, raw_texts
+from tablekit.llm.texts import code_words, load, plain_words, raw_texts, row_key
 
 # A passage is this many consecutive words of an item (all words of a shorter item), with at
 # least this share of them equal, place by place, in the document.
@@ -23,7 +24,7 @@ SEEDS = ("101111101", "1110010111", "11101010011")
 # Benchmark words that are searched for at once; a larger benchmark takes several passes.
 PASS_WORDS = 500_000
 
-FOUND = "doc_id BIGINT, item_id BIGINT, first_word BIGINT, last_word BIGINT, similarity DOUBLE"
+FOUND = "item_id BIGINT, first_word BIGINT, last_word BIGINT, similarity DOUBLE"
 
 
 @dataclass
@@ -148,9 +149,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame,
 
     Words are lower-cased runs of letters and digits. Documents are never shuffled: each task
     holds an index of a bounded block of the benchmark and reads its documents once per block.
-    Null texts have no words. Repeated documents or items are each reported.
+    Null texts have no words. Repeated documents or items are each reported. ``doc_id`` may be of
+    any type.
     """
-    found = None
+    found, columns = None, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, {FOUND}"
     for block in item_blocks(benchmark, pass_words):
         index = Benchmark(block)
 
@@ -160,21 +162,25 @@ def find_passages(documents: DataFrame, benchmark: DataFrame,
                 rows = [(doc_id, *passage)
                         for doc_id, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1)))
                         for passage in index.passages(code_words(plain_words(text), index.codes))]
-                columns = list(zip(*rows)) or [[]] * 5
+                values = list(zip(*rows)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in
-                     zip(columns, [pa.int64()] * 4 + [pa.float64()])],
+                     zip(values, [batch.column(0).type] + [pa.int64()] * 3 + [pa.float64()])],
                     ["doc_id", "item_id", "first_word", "last_word", "similarity"])
 
-        part = documents.select("doc_id", "text").mapInArrow(search, FOUND)
+        part = documents.select("doc_id", "text").mapInArrow(search, columns)
         found = part if found is None else found.unionByName(part)
-    return documents.sparkSession.createDataFrame([], FOUND) if found is None else found
+    return documents.sparkSession.createDataFrame([], columns) if found is None else found
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark passage, all columns unchanged."""
-    found = find_passages(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` without those that hold a benchmark passage, all columns unchanged.
+
+    Each row is judged by its own text, also where its ``doc_id`` is null or repeated.
+    """
+    keyed = documents.select(row_key().alias("doc_id"), "text")
+    found = find_passages(keyed, benchmark).select(F.col("doc_id").alias("found_key")).distinct()
+    return documents.join(found, row_key() == F.col("found_key"), "left_anti")
 
 
 def find_passages_at(spark: SparkSession, folder: str) -> DataFrame:

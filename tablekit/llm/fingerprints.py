@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.llm.texts import load, raw_texts
+from tablekit.llm.texts import load, raw_texts, row_key
 from tablekit.operators.graph import connected_components
 from tablekit.session import checkpoint_root
 
@@ -185,10 +185,29 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                        max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with only the smallest ``doc_id`` of each near-duplicate group."""
-    copies = (near_duplicate_groups(documents, shingle_words, max_bits)
-              .where("doc_id != component_id").select("doc_id").distinct())
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with only one row of each near-duplicate group, all columns unchanged.
+
+    That is the row with the smallest ``doc_id``; one without an id stays only if no row of its group
+    has one. Of rows with the same ``doc_id`` one stays.
+    """
+    checkpoint_root(documents.sparkSession)
+    marked = documents.select("doc_id", row_key().alias("row_key"),
+                              fingerprints("text", shingle_words).alias("bits")).checkpoint()
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    firsts = marked.groupBy("bits").agg(F.min(order).alias("first"))
+    # Fingerprints stand for themselves here, so that rows without an id are linked as well.
+    groups = connected_components(close_pairs(firsts.select("bits", F.col("bits").alias("doc")), max_bits))
+    kept = (firsts.join(groups, F.col("bits") == F.col("id"), "left")
+            .groupBy(F.coalesce("component", "bits").alias("component")).agg(F.min("first").alias("first"))
+            .select(F.col("first.row_key").alias("row_key"), F.lit(True).alias("stays")))
+    rows = marked.groupBy("row_key").agg(F.count(F.lit(1)).alias("times")).join(kept, "row_key", "left")
+    # A row that stays and is repeated word for word is left out first and then added once.
+    left_out = (rows.where("stays IS NULL OR times > 1")
+                .select(F.col("row_key").alias("left_key"), (F.col("stays") & (F.col("times") > 1)).alias("again"))
+                .checkpoint())
+    single = documents.join(left_out, row_key() == F.col("left_key"), "left_anti")
+    again = documents.join(left_out.where("again"), row_key() == F.col("left_key"), "left_semi")
+    return single.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_groups_at(spark: SparkSession, folder: str) -> DataFrame:

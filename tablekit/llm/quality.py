@@ -174,6 +174,10 @@ class QualityModel:
 
         return score(fault_rates(counts))
 
+    def keeps(self, counts: Column) -> Column:
+        """Whether a document with these counts passes the rules and is usual enough."""
+        return ~fails_rules(counts) & (self.anomaly(counts) <= self.threshold)
+
 
 def fit_quality_model(counted: DataFrame, labels: DataFrame,
                       sample_rows: int = SAMPLE_ROWS, max_good_loss: float = MAX_GOOD_LOSS
@@ -215,10 +219,13 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those that ``judge_documents`` rejects, all columns unchanged."""
-    verdicts = judge_documents(documents, labels)
-    rejected = verdicts.where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` without those that ``judge_documents`` rejects, all columns unchanged.
+
+    Each row is judged by its own text, also where its ``doc_id`` is null or repeated.
+    """
+    checkpoint_root(documents.sparkSession)
+    counted = documents.select("doc_id", fault_counts("text").alias("counts")).checkpoint()
+    return documents.where(fit_quality_model(counted, labels).keeps(fault_counts("text")))
 
 
 def judge_documents_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,11 @@ def code_words(words: list[bytes], codes: dict[bytes, int], default: int = -1) -
     return np.fromiter(map(codes.get, words, repeat(default)), np.int64, len(words))
 
 
+def row_key() -> Column:
+    """Equal only for rows with the same ``doc_id``, null or not, and the same text."""
+    return F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text"))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents kept back from training: crc32 of the id is 2 modulo 4."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -61,6 +61,24 @@ def test_contamination(spark, odd_documents, no_documents):
     assert kept.columns == odd_documents.columns and kept.count() == 10
 
 
+def test_filters_judge_rows_without_an_id_or_with_a_repeated_one(spark):
+    # Made-up texts; the second differs from the first only in white space, so it is a near copy.
+    text, other = (" ".join(f"{name}{i}" for i in range(80)) for name in ("word", "term"))
+    rows = [(None, text), (4, text), (4, text), (4, text + " "), (None, other), (None, other + " "), (None, other),
+            (None, "too short"), (9, "too short"), (9, text)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def left(kept):
+        return sorted(((r.doc_id or 0, r.text.strip()) for r in kept.collect()))
+
+    long_rows = frame.where("length(text) > 20")
+    assert left(fingerprints.keep_one_per_group(long_rows)) == [(0, other), (4, text)]
+    no_labels = spark.createDataFrame([], LABELS)
+    assert left(quality.keep_good_documents(frame, no_labels)) == left(long_rows)
+    benchmark = spark.createDataFrame([(1, "too short")], "item_id long, text string")
+    assert left(contamination.drop_contaminated(frame, benchmark)) == left(long_rows)
+
+
 def test_packing(odd_documents, no_documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, packing.TOKENIZER_FILE)
     pieces = packing.pack_documents(odd_documents, path).collect()
