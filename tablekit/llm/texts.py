@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,3 +56,16 @@ def row_key() -> Column:
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents kept back from training: crc32 of the id is 2 modulo 4."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+SLICE_BYTES = 4_000_000
+
+
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut ``batches`` so that the texts of each hold about ``SLICE_BYTES``, but one text at least."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes) // SLICE_BYTES
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(part)]):
+            yield batch.slice(start, end - start)
