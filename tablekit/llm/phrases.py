@@ -183,7 +183,8 @@ def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TO
     # Decimals hold the products exactly, and "div" rounds their quotient down.
     score = F.expr("(1000BD * CAST(a AS DECIMAL(16)) * CAST(n AS DECIMAL(16)))"
                    " div (CAST(l AS DECIMAL(16)) * CAST(r AS DECIMAL(16)))")
-    best = (cuts.join(totals, "lang").withColumn("score", score)
+    # One row per language; joining it by shuffle would put each language into one task.
+    best = (cuts.join(F.broadcast(totals), "lang").withColumn("score", score)
             .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
             .join(longer, ["lang", "phrase"], "left")
             .where("longer_a IS NULL OR longer_a < a")
