@@ -86,39 +86,16 @@ def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names(ANCHORS))
 
 
-def windows_of(rows: pa.Table) -> tuple[np.ndarray, ...]:
-    """Row number, document, start and mark of every window of ``rows`` from ``find_anchors``."""
+def windows_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Every window of ``rows`` from ``find_anchors``: its row, and (anchor, mark, document, start)."""
     marks = rows.column("marks").to_pylist()
     counts = np.fromiter(map(len, marks), np.int64, len(marks)) // MARK_BYTES
     row = np.repeat(np.arange(len(marks)), counts)
     within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     wide = np.zeros((len(row), 8), np.uint8)
     wide[:, :MARK_BYTES] = np.frombuffer(b"".join(marks), np.uint8).reshape(-1, MARK_BYTES)
-    return (row, rows.column("doc_id").to_numpy()[row], rows.column("start").to_numpy()[row] + within,
-            wide.reshape(-1).view(np.int64))
-
-
-def settle(rows: pa.Table) -> pa.RecordBatch:
-    """Windows of complete anchors that have an earlier place, neighbours in one row."""
-    anchor = rows.column("anchor").to_numpy()
-    same = np.diff(anchor) == 0
-    rows = rows.filter(pa.array(np.append(same, False) | np.insert(same, 0, False)))
-    row, doc, start, mark = windows_of(rows)
-    group = rows.column("anchor").to_numpy()[row]
-    # Rows come by document and start, and sorting keeps that order among equal windows.
-    order = np.lexsort((mark, group))
-    new = (np.diff(group[order], prepend=0) != 0) | (np.diff(mark[order], prepend=-1) != 0)
-    first = np.empty_like(order)
-    first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-    later = np.flatnonzero((doc != doc[first]) | (start != start[first]))
-    row, first = row[later], first[later]
-    columns = [doc[later], start[later], doc[first], start[first]]
-    begins = np.flatnonzero(starts_anew([row, columns[0], columns[2]], columns[1::2], np.ones(len(row), int)))
-    windows = np.diff(np.append(begins, len(row)))
-    doc, start, first_doc, first_start = (column[begins] for column in columns)
-    nothing = pa.nulls(len(begins), pa.int64())
-    return pa.RecordBatch.from_arrays(
-        [*map(pa.array, (doc, start, windows, first_doc, first_start)), nothing, nothing], names(CONFIRMED))
+    anchor, doc, start = (rows.column(name).to_numpy()[row] for name in ("anchor", "doc_id", "start"))
+    return row, np.stack([anchor, wide.reshape(-1).view(np.int64), doc, start + within])
 
 
 def starts_anew(equal: list[np.ndarray], moving: list[np.ndarray], step: np.ndarray) -> np.ndarray:
@@ -129,42 +106,49 @@ def starts_anew(equal: list[np.ndarray], moving: list[np.ndarray], step: np.ndar
     return anew
 
 
-def leave_open(rows: pa.Table) -> pa.RecordBatch:
-    """One row per window of an anchor that other tasks may hold as well."""
-    row, doc, start, mark = windows_of(rows)
-    anchor = rows.column("anchor").to_numpy()[row]
+def open_windows(windows: np.ndarray) -> pa.RecordBatch:
+    """Windows that other tasks may hold at an earlier place."""
+    anchor, mark, doc, start = map(pa.array, windows)
     nothing = pa.nulls(len(doc), pa.int64())
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc), pa.array(start), pa.array(np.ones(len(doc), np.int64)), nothing, nothing,
-         pa.array(anchor), pa.array(mark)], names(CONFIRMED))
+        [doc, start, pa.array(np.ones(len(doc), np.int64)), nothing, nothing, anchor, mark], names(CONFIRMED))
 
 
 def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream anchors sorted by hash, document and start, and report the windows that recur.
+    """Stream anchors sorted by hash, document and start, and report windows with an earlier place.
 
-    The first and the last anchor of a partition may go on in others, and an anchor that fills whole
-    batches is too common to gather. Their windows are passed on one by one.
+    Of the anchor at hand only the first place of each distinct window is remembered. The first and the
+    last anchor of a partition may lie in others too, so their first places are reported as open.
     """
-    rest, passed_on = None, None
+    known, opening = np.empty((4, 0), np.int64), None
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch]).combine_chunks()
-        anchor = rows.column("anchor").to_numpy()
-        if passed_on is None:
-            passed_on = anchor[0]
-        done, last = np.searchsorted(anchor, passed_on, "right"), np.searchsorted(anchor, anchor[-1])
-        if done:
-            yield leave_open(rows[:done])
-        if done < last:
-            yield settle(rows[done:last])
-        rest = rows[max(done, last):]
-        if len(rest) > batch.num_rows:
-            passed_on = anchor[-1]
-            yield leave_open(rest)
-            rest = rest[:0]
-    if rest is not None and len(rest):
-        yield leave_open(rest)
+        anchor = batch.column("anchor").to_numpy()
+        opening = anchor[0] if opening is None else opening
+        same = np.diff(anchor) == 0
+        wanted = np.append(same, True) | np.insert(same, 0, True) | (anchor == opening)
+        row, fresh = windows_of(batch.filter(pa.array(wanted)))
+        row, windows = np.append(np.full(known.shape[1], -1), row), np.concatenate([known, fresh], axis=1)
+        # Windows come by document and start, and sorting keeps that order among equal ones.
+        order = np.lexsort(windows[1::-1])
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(windows[:2, order]) != 0).any(0)
+        first = np.empty_like(order)
+        first[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        later = np.flatnonzero((windows[2:] != windows[2:, first]).any(0) & (row >= 0))
+        places = doc, start, first_doc, first_start = *windows[2:, later], *windows[2:, first[later]]
+        begins = np.flatnonzero(starts_anew([row[later], doc, first_doc], [start, first_start], np.ones(len(later), int)))
+        doc, start, first_doc, first_start = (pa.array(column[begins]) for column in places)
+        nothing = pa.nulls(len(begins), pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [doc, start, pa.array(np.diff(np.append(begins, len(later)))), first_doc, first_start, nothing, nothing],
+            names(CONFIRMED))
+        firsts = windows[:, first == np.arange(len(first))]
+        known = firsts[:, firsts[0] == anchor[-1]]
+        if anchor[0] <= opening < anchor[-1]:
+            yield open_windows(firsts[:, firsts[0] == opening])
+    yield open_windows(known)
 
 
 def recurring_windows(documents: DataFrame) -> DataFrame:
@@ -173,11 +157,11 @@ def recurring_windows(documents: DataFrame) -> DataFrame:
     order = ("anchor", "doc_id", "start")
     told = (anchors.repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInArrow(confirm, CONFIRMED).checkpoint())
-    open_windows = told.where("anchor IS NOT NULL").select("anchor", "mark", "doc_id", "start", "windows")
-    firsts = (open_windows.groupBy("anchor", "mark")
+    unsettled = told.where("anchor IS NOT NULL").select("anchor", "mark", "doc_id", "start", "windows")
+    firsts = (unsettled.groupBy("anchor", "mark")
               .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
               .where("times > 1"))
-    later = (open_windows.join(firsts, ["anchor", "mark"])
+    later = (unsettled.join(firsts, ["anchor", "mark"])
              .where("doc_id != first.doc_id OR start != first.start")
              .select("doc_id", "start", "windows", "first.doc_id", "first.start"))
     return told.where("anchor IS NULL").select(names(RECURRING)).union(later)
