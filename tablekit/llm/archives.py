@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo,
                                     Filter, In, InputPartition, WriterCommitMessage)
@@ -230,26 +230,29 @@ def page_records(pages: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) ->
     """One archive record per page (page_id, url, html).
 
     Of pages with equal content of at least ``min_shared_bytes``, the one with the largest id is a
-    response and the others refer to it without content. Null content is empty. Content takes part
-    in one join, by page id; equal content is found by digest alone.
+    response and the others refer to it without content. Null content is empty. Rows that repeat an id
+    are pages of their own, each with its own content. A page without an id can refer to another one,
+    but none refers to it. Equal content is found by digest alone; content takes part in one join, by
+    page id and digest.
     """
     html = F.coalesce("html", F.lit(""))
-    digests = (pages.select("page_id", F.sha1(html.cast("binary")).alias("digest"),
-                            F.octet_length(html).alias("bytes"))
-               .where(F.col("bytes") >= min_shared_bytes).drop("bytes"))
-    shared = (digests.groupBy("digest").agg(F.max("page_id").alias("kept"),
-                                            F.count(F.lit(1)).alias("pages")).where("pages > 1"))
-    revisits = (digests.join(shared, "digest").where("page_id != kept")
-                .select("page_id", "kept").distinct())
+    digest = F.sha1(html.cast("binary"))
+    digests = (pages.where(F.octet_length(html) >= min_shared_bytes)
+               .select("page_id", digest.alias("digest")).distinct())
+    shared = (digests.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("pages"))
+              .where("pages > 1 AND kept IS NOT NULL").drop("pages"))
+    revisits = (digests.join(shared, "digest").where("NOT page_id <=> kept")
+                .select(F.col("page_id").alias("later_id"), "digest", "kept"))
     urn = "<urn:page:{}>".format
     revisit = F.col("kept").isNotNull()
-    return (pages.select("page_id", "url", html.cast("binary").alias("payload"))
-            .join(revisits, "page_id", "left")
+    content = pages.select("page_id", "url", html.cast("binary").alias("payload"), digest.alias("own_digest"))
+    return (content.join(revisits, F.col("page_id").eqNullSafe(F.col("later_id"))
+                         & (F.col("own_digest") == F.col("digest")), "left")
             .select(F.format_string(urn("%d"), "page_id").alias("record_id"),
                     F.when(revisit, "revisit").otherwise("response").alias("record_type"),
                     F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
                     F.col("url").alias("target_uri"),
-                    F.concat(F.lit("sha1:"), F.sha1("payload")).alias("payload_digest"),
+                    F.concat(F.lit("sha1:"), "own_digest").alias("payload_digest"),
                     F.when(revisit, F.format_string(urn("%d"), "kept")).alias("refers_to"),
                     F.octet_length("payload").cast("long").alias("payload_length"),
                     F.when(~revisit, F.col("payload")).alias("payload")))
@@ -265,10 +268,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What an archive holds per page: size and SHA-1 of the content, record type and reference.
 
     Size and digest of a response are taken from the content read back, those of a revisit from its
-    headers, so the content of no revisit is looked for.
+    headers, so the content of no revisit is looked for. A page without an id comes back without one.
     """
     register(spark)
-    page_id = F.regexp_extract("record_id", r"(\d+)>$", 1).cast("long").alias("page_id")
+
+    def id_in(urn: str) -> Column:
+        return F.regexp_extract(urn, r"(-?\d+)>$", 1).try_cast("long")
+
+    page_id = id_in("record_id").alias("page_id")
     responses = (spark.read.format("warc").load(folder).where("record_type = 'response'")
                  .select(page_id, F.octet_length("payload").cast("long").alias("payload_bytes"),
                          F.sha1("payload").alias("payload_digest"), "record_type",
@@ -278,7 +285,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
                 .select(page_id, F.col("payload_length").alias("payload_bytes"),
                         F.replace("payload_digest", F.lit("sha1:"), F.lit("")).alias("payload_digest"),
                         "record_type",
-                        F.regexp_extract("refers_to", r"(\d+)>$", 1).cast("long").alias("refers_to")))
+                        id_in("refers_to").alias("refers_to")))
     return responses.unionByName(revisits)
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.texts import code_words, load, plain_words, raw_texts, row_key
+from tablekit.llm.texts import code_words, load, plain_words, raw_texts
 
 # A passage is this many consecutive words of an item (all words of a shorter item), with at
 # least this share of them equal, place by place, in the document.
@@ -127,6 +127,11 @@ class Benchmark:
                 yield (int(self.item_ids[item]), int(first + similar[0]),
                        int(first + similar[-1] + window - 1), float(matches.max() / window))
 
+    def lacks_passages(self, texts: pa.Array) -> pa.Array:
+        """Whether each text is free of passages."""
+        return pa.array([next(self.passages(code_words(plain_words(text), self.codes)), None) is None
+                         for text in raw_texts(texts)], pa.bool_())
+
 
 def item_blocks(benchmark: DataFrame, pass_words: int) -> Iterator[list[tuple[int, list[bytes]]]]:
     """The items in blocks of about ``pass_words`` words; empty items are left out."""
@@ -173,14 +178,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame,
     return documents.sparkSession.createDataFrame([], columns) if found is None else found
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, pass_words: int = PASS_WORDS) -> DataFrame:
     """``documents`` without those that hold a benchmark passage, all columns unchanged.
 
-    Each row is judged by its own text, also where its ``doc_id`` is null or repeated.
+    Each row is judged where it lies, so no text is shuffled, and by its own text, also where its
+    ``doc_id`` is null or repeated.
     """
-    keyed = documents.select(row_key().alias("doc_id"), "text")
-    found = find_passages(keyed, benchmark).select(F.col("doc_id").alias("found_key")).distinct()
-    return documents.join(found, row_key() == F.col("found_key"), "left_anti")
+    for block in item_blocks(benchmark, pass_words):
+        documents = documents.where(F.arrow_udf(Benchmark(block).lacks_passages, "boolean")("text"))
+    return documents
 
 
 def find_passages_at(spark: SparkSession, folder: str) -> DataFrame:

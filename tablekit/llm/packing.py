@@ -8,6 +8,7 @@ are full, so none needs padding.
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from bisect import bisect_right, insort
@@ -19,15 +20,17 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.llm.texts import load, raw_texts
+from tablekit.llm.texts import load, raw_texts, slices
 
 CONTEXT_SIZES = (256, 512, 1024, 2048)
 END_ID = 1
 # Sequences of one size that are trained on together hold about this many tokens.
 STEP_TOKENS = 65_536
-# Tokens that a task packs at a time, and words whose ids it remembers.
+# Tokens that a task packs at a time.
 POOL_TOKENS = 4_000_000
-MEMO_WORDS = 1_000_000
+# A Python worker remembers the ids of this many words, of at most so many bytes each: some 30 MB.
+MEMO_WORDS = 200_000
+MEMO_BYTES = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
 PUNCTUATION = string.punctuation.encode()
 
@@ -39,7 +42,8 @@ class WordIds(dict):
     """Ids of a word as little-endian 32-bit integers, tokenised when first asked for.
 
     The tokenizer drops white space and never joins words across it, so the ids of a text are
-    those of its words in a row.
+    those of its words in a row. Texts with a marker or a combining mark are tokenised as a whole: a
+    marker has an id of its own, and a mark can change the letter before it.
     """
 
     def __init__(self, path: str):
@@ -47,27 +51,33 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        markers = [re.escape(token.content.encode())
+                   for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # UTF-8 writes the combining marks of U+0300 to U+036F with these first bytes.
+        self.indivisible = re.compile(b"|".join([*markers, b"[\xcc\xcd]"]))
+
+    def tokenize(self, text: bytes) -> bytes:
+        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
         # Punctuation after a letter or digit makes tokens of its own.
         bare = word.rstrip(PUNCTUATION)
         if bare != word and bare[-1:].isalnum():
-            self[word] = self[bare] + self[word[len(bare):]]
-            return self[word]
-        ids = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        self[word] = np.array(ids, "<u4").tobytes()
-        return self[word]
+            ids = self[bare] + self[word[len(bare):]]
+        else:
+            ids = self.tokenize(word)
+        if len(word) <= MEMO_BYTES:
+            if len(self) >= MEMO_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> np.ndarray:
-        # The tokenizer ignores case, so words that differ in case share their ids. Before combining
-        # marks (which begin with this byte) case does matter: some pairs have a single character
-        # for the small letter only.
-        if b"\xcc" not in text:
-            text = text.lower()
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
+        if self.indivisible.search(text):
+            return np.frombuffer(self.tokenize(text), "<u4")
+        # The tokenizer ignores case, so words that differ in case share their ids.
+        return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), "<u4")
 
 
 word_ids = lru_cache(maxsize=1)(WordIds)
@@ -184,7 +194,7 @@ def pack_partition(batches: Iterator[pa.RecordBatch], tokenizer_path: str
         return batch
 
     carried = gathered = 0
-    for batch in batches:
+    for batch in slices(batches):
         for doc_id, text in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1))):
             docs.append((doc_id, np.append(words.encode(text), np.uint32(END_ID))))
             gathered += len(docs[-1][1])

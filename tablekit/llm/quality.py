@@ -65,10 +65,13 @@ def count_faults(text: bytes) -> tuple[int, ...]:
             len(text) - len(text.translate(None, MARKS)))
 
 
+def count_texts(texts: pa.Array) -> np.ndarray:
+    """One row of ``COUNTS`` per text."""
+    return np.array([count_faults(text) for text in raw_texts(texts)], np.int64).reshape(-1, len(COUNTS))
+
+
 def count_batch(texts: pa.Array) -> pa.Array:
-    counts = np.array([count_faults(text) for text in raw_texts(texts)], np.int64)
-    counts = counts.reshape(-1, len(COUNTS))
-    return pa.StructArray.from_arrays([pa.array(column) for column in counts.T], list(COUNTS))
+    return pa.StructArray.from_arrays([pa.array(column) for column in count_texts(texts).T], list(COUNTS))
 
 
 def fault_counts(text: str) -> Column:
@@ -76,22 +79,21 @@ def fault_counts(text: str) -> Column:
     return F.arrow_udf(count_batch, ", ".join(f"{name} BIGINT" for name in COUNTS))(text)
 
 
-def fault_rates(counts: Column) -> Column:
-    """Length-independent rates of a ``fault_counts`` struct, the input of the forest.
+def fault_rates(counts: np.ndarray) -> np.ndarray:
+    """Length-independent rates of rows of ``COUNTS``, the input of the forest.
 
     Repetition is left to the rules: a repeated line or two is rare enough to look unusual, but
-    common in good documents.
+    common in good documents, so with it the forest finds far fewer of the bad ones.
     """
-    words = F.greatest(counts["n_words"], F.lit(1))
-    letters = F.greatest(counts["word_chars"], F.lit(1))
-    return F.array(counts["word_chars"] / words, counts["n_symbols"] / words,
-                   counts["n_capitals"] / letters, counts["n_marks"] / words)
+    count = dict(zip(COUNTS, counts.T))
+    words, letters = np.maximum(count["n_words"], 1), np.maximum(count["word_chars"], 1)
+    return np.stack([count["word_chars"] / words, count["n_symbols"] / words,
+                     count["n_capitals"] / letters, count["n_marks"] / words], axis=1)
 
 
-def fails_rules(counts: Column) -> Column:
+def fails_rules(n_words: Column | np.ndarray, n_repeat_words: Column | np.ndarray) -> Column | np.ndarray:
     """Too few words, or more than half of them inside repeated three-word windows."""
-    return ((counts["n_words"] < MIN_WORDS)
-            | (100 * counts["n_repeat_words"] > 50 * counts["n_words"]))
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > 50 * n_words)
 
 
 def average_path(rows: np.ndarray | int) -> np.ndarray:
@@ -161,22 +163,23 @@ class QualityModel:
     forest: Forest | None
     threshold: float = 1.0
 
-    def anomaly(self, counts: Column) -> Column:
-        """Anomaly score of a ``fault_counts`` struct."""
-        forest = self.forest
-        if forest is None:
-            return F.lit(0.0)
+    def score(self, counts: np.ndarray) -> np.ndarray:
+        """Anomaly of each row of ``COUNTS``."""
+        return self.forest.anomaly(fault_rates(counts)) if self.forest else np.zeros(len(counts))
 
-        @F.arrow_udf("double")
-        def score(rates: pa.Array) -> pa.Array:
-            rows = rates.flatten().to_numpy(zero_copy_only=False).reshape(len(rates), -1)
-            return pa.array(forest.anomaly(rows))
+    def anomaly(self, counts: Column) -> Column:
+        """Anomaly of a ``fault_counts`` struct."""
+        return F.arrow_udf(lambda rows: pa.array(self.score(
+            np.stack([field.to_numpy() for field in rows.flatten()], axis=1))), "double")(counts)
 
-        return score(fault_rates(counts))
+    def keeps(self, text: str) -> Column:
+        """Whether a text passes the rules and is usual enough."""
+        def over_batch(texts: pa.Array) -> pa.Array:
+            counts = count_texts(texts)
+            n_words, n_repeat_words = (counts[:, COUNTS.index(name)] for name in ("n_words", "n_repeat_words"))
+            return pa.array(~fails_rules(n_words, n_repeat_words) & (self.score(counts) <= self.threshold))
 
-    def keeps(self, counts: Column) -> Column:
-        """Whether a document with these counts passes the rules and is usual enough."""
-        return ~fails_rules(counts) & (self.anomaly(counts) <= self.threshold)
+        return F.arrow_udf(over_batch, "boolean")(text)
 
 
 def fit_quality_model(counted: DataFrame, labels: DataFrame,
@@ -188,12 +191,12 @@ def fit_quality_model(counted: DataFrame, labels: DataFrame,
     forest sees at most ``sample_rows`` of them. The threshold is the anomaly that at most
     ``max_good_loss`` of all rows labelled good exceed; without such rows nothing is rejected.
     """
-    passing = counted.where(~fails_rules(F.col("counts")))
+    passing = counted.where(~fails_rules(F.col("counts.n_words"), F.col("counts.n_repeat_words")))
     share = min(1.0, sample_rows / max(1, passing.count()))
-    sample = passing.select(fault_rates(F.col("counts")).alias("rates")).sample(share, seed=3).collect()
+    sample = passing.select("counts.*").sample(share, seed=3).collect()
     if not sample:
         return QualityModel(None)
-    model = QualityModel(grow_forest(np.array([row["rates"] for row in sample], float)))
+    model = QualityModel(grow_forest(fault_rates(np.array(sample, float))))
     good = labels.where("quality = 1").select("doc_id").distinct()
     threshold = (passing.join(good, "doc_id", "left_semi")
                  .agg(F.percentile_approx(model.anomaly(F.col("counts")), 1 - max_good_loss,
@@ -212,10 +215,11 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     counted = documents.select("doc_id", fault_counts("text").alias("counts")).checkpoint()
     model = fit_quality_model(counted, labels)
-    return (counted.withColumn("base_failed", fails_rules(F.col("counts")))
+    return (counted.withColumn("base_failed", fails_rules(F.col("counts.n_words"), F.col("counts.n_repeat_words")))
             .withColumn("anomaly", model.anomaly(F.col("counts")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= model.threshold))
-            .select("doc_id", "counts.*", "base_failed", "anomaly", "kept"))
+            .select("doc_id", *[f"counts.{name}" for name in COUNTS[:5]], "base_failed", "kept", "anomaly",
+                    *[f"counts.{name}" for name in COUNTS[5:]]))
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -225,7 +229,7 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     counted = documents.select("doc_id", fault_counts("text").alias("counts")).checkpoint()
-    return documents.where(fit_quality_model(counted, labels).keeps(fault_counts("text")))
+    return documents.where(fit_quality_model(counted, labels).keeps("text"))
 
 
 def judge_documents_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -142,7 +144,8 @@ def test_ids_of_words_equal_ids_of_the_text(tokenizer_dir):
     whole, by_word = Tokenizer.from_file(path), packing.WordIds(path)
     # Made-up texts of letters, marks, signs and white space in any order. The first three differ in
     # whether a letter and its mark are one character.
-    texts = ["T\u0308 t\u0308", "H\u0331 J\u030c W\u030a", "A\u030a I\u0307", "DON'T don't 'S", "ΟΔΟΣ Σ", "  "]
+    texts = ["T\u0308 t\u0308", "H\u0331 J\u030c W\u030a", "A\u030a I\u0307", "DON'T don't 'S", "ΟΔΟΣ Σ", "  ",
+             "T\u0344", "Mehr T\u0344 a", "a <|endoftext|> b", "a<|endoftext|>B", "<|EndOfText|>", "<|startoftext|>"]
     rng = random.Random(11)
     signs = "aBİßΣñ漢한0９'sST.,-<|>\u0301\u0308\u0331\u00a0\u2028\u200b\x1c\x85\x00😀 \n\t\r\x0b\x0c  "
     texts += ["".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(3000)]
@@ -268,6 +271,47 @@ def test_archive_round_trip_and_pushed_filters(spark, scratch):
         archives.archive_pages(pages, f"{scratch}/new")
 
 
+def test_archive_of_odd_pages_keeps_the_content_of_each_row(spark, scratch):
+    big, other = "x" * 2000, "y" * 2000
+    rows = [(-5, big), (1, big), (1, other), (2, other), (None, other), (None, None), (-7, "z" * 2000), (3, big), (3, big)]
+    pages = spark.createDataFrame([(page_id, "http://a", html, "clash") for page_id, html in rows],
+                                  "page_id long, url string, html string, digest string")
+    archives.archive_pages(pages, f"{scratch}/odd")
+    got = [(r.page_id, r.payload_digest, r.refers_to) for r in archives.archived_pages(spark, f"{scratch}/odd").collect()]
+    sha = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    want = [(-5, sha(big), 3), (1, sha(big), 3), (1, sha(other), 2), (2, sha(other), None), (None, sha(other), 2),
+            (None, sha(""), None), (-7, sha("z" * 2000), None), (3, sha(big), None), (3, sha(big), None)]
+    assert sorted(map(str, got)) == sorted(map(str, want))
+
+
+def test_packed_pieces_hold_every_id_once(spark, tokenizer_dir, monkeypatch):
+    # Small pools, so that pieces are carried over from one to the next.
+    monkeypatch.setattr(packing, "POOL_TOKENS", 3000)
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, packing.TOKENIZER_FILE)
+    rng = random.Random(8)
+    docs = {i: " ".join(words(rng, rng.choice((0, 3, 80, 900)))) for i in range(60)}
+    ids = {i: [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, packing.END_ID]
+           for i, text in docs.items()}
+    batch = pa.RecordBatch.from_arrays([pa.array(docs.keys()), pa.array(docs.values())], ["doc_id", "text"])
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 2})())
+    pieces = [row for out in packing.pack_partition(iter([batch]), path) for row in out.to_pylist()]
+    placed, sequences = {i: [] for i in docs}, {}
+    for piece in pieces:
+        own = ids[piece["doc_id"]]
+        part = own[piece["start"]:piece["start"] + piece["length"]]
+        assert piece["ids_crc32"] == zlib.crc32(np.array(part, "<u4").tobytes()) and piece["doc_tokens"] == len(own)
+        placed[piece["doc_id"]] += range(piece["start"], piece["start"] + piece["length"])
+        sequences.setdefault(piece["sequence_id"], []).append((piece["offset"], piece["length"]))
+    assert {i: sorted(places) for i, places in placed.items()} == {i: list(range(len(own))) for i, own in ids.items()}
+    for parts in sequences.values():
+        ends = np.cumsum([length for _, length in sorted(parts)]).tolist()
+        assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]]
+        assert ends[-1] <= 2048 and ends[-1] & (ends[-1] - 1) == 0
+    assert len(sequences) > 10
+
+
 def test_plain_archive_from_elsewhere(spark, scratch):
     # A made-up uncompressed archive with a record type that is not a page.
     records = [("warcinfo", b"software: test"), ("resource", b"hello")]
