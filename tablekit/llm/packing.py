@@ -8,7 +8,6 @@ are full, so none needs padding.
 from __future__ import annotations
 
 import os
-import re
 import string
 import zlib
 from bisect import bisect_right, insort
@@ -28,8 +27,8 @@ END_ID = 1
 STEP_TOKENS = 65_536
 # Tokens that a task packs at a time.
 POOL_TOKENS = 4_000_000
-# A Python worker remembers the ids of this many words, of at most so many bytes each: some 30 MB.
-MEMO_WORDS = 200_000
+# A Python worker remembers the ids of twice this many words, of at most so many bytes each: some 100 MB.
+MEMO_WORDS = 300_000
 MEMO_BYTES = 40
 TOKENIZER_FILE = "word_bpe_49k.json"
 PUNCTUATION = string.punctuation.encode()
@@ -51,10 +50,10 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        markers = [re.escape(token.content.encode())
-                   for token in self.tokenizer.get_added_tokens_decoder().values()]
-        # UTF-8 writes the combining marks of U+0300 to U+036F with these first bytes.
-        self.indivisible = re.compile(b"|".join([*markers, b"[\xcc\xcd]"]))
+        self.older: dict[bytes, bytes] = {}
+        # UTF-8 writes the combining marks of U+0300 to U+036F with the first byte CC or CD.
+        self.indivisible = [b"\xcc", b"\xcd", *(
+            token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values())]
 
     def tokenize(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
@@ -63,18 +62,22 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         # Punctuation after a letter or digit makes tokens of its own.
         bare = word.rstrip(PUNCTUATION)
-        if bare != word and bare[-1:].isalnum():
+        if word in self.older:
+            ids = self.older[word]
+        elif bare != word and bare[-1:].isalnum():
             ids = self[bare] + self[word[len(bare):]]
         else:
             ids = self.tokenize(word)
         if len(word) <= MEMO_BYTES:
             if len(self) >= MEMO_WORDS:
+                # Words that come up again are taken over from here, so common ones are never lost.
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> np.ndarray:
-        if self.indivisible.search(text):
+        if any(part in text for part in self.indivisible):
             return np.frombuffer(self.tokenize(text), "<u4")
         # The tokenizer ignores case, so words that differ in case share their ids.
         return np.frombuffer(b"".join(map(self.__getitem__, text.lower().split())), "<u4")
