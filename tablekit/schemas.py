@@ -45,6 +45,8 @@ BROKER_MESSAGES = _schema(
     "value BINARY")
 GRAPH_PEOPLE = _schema("id BIGINT, name STRING, pos STRING")
 GRAPH_RELATIONS = _schema("src BIGINT, dst BIGINT, relation STRING")
+EVENTS = _schema(
+    "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE, props STRING")
 EMBEDDINGS = _schema("vec_id BIGINT, embedding ARRAY<FLOAT>, label INT")
 
 TABLES: dict[str, T.StructType] = {
@@ -61,6 +63,7 @@ TABLES: dict[str, T.StructType] = {
     "rail_links": RAIL_LINKS,
     "broker_messages": BROKER_MESSAGES,
     "embeddings": EMBEDDINGS,
+    "events": EVENTS,
     "graph_people": GRAPH_PEOPLE,
     "graph_relations": GRAPH_RELATIONS,
 }
