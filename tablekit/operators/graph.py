@@ -214,3 +214,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = after
     roots = pairs.select("dst", "dst").toDF("src", "dst").distinct()
     return pairs.unionByName(roots).toDF("id", "component")
+
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``(id, neighbours, triangles)`` for every vertex that an edge joins to another one.
+
+    Direction, repeated edges and edges to oneself do not matter. Each edge is directed from the vertex
+    with fewer neighbours to the one with more. No vertex then has more outgoing edges than about the
+    square root of twice their number, so a hub does not produce all pairs of its neighbours.
+    """
+    pairs = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
+    for end in ("a", "b"):
+        pairs = pairs.join(degrees.select(F.col("id").alias(end), F.struct("neighbours", "id").alias(f"{end}_rank")), end)
+    directed = pairs.select(F.least("a_rank", "b_rank").alias("low"), F.greatest("a_rank", "b_rank").alias("high"))
+    second = directed.select("low", F.col("high").alias("third"))
+    closing = directed.select(F.col("low").alias("high"), F.col("high").alias("third"))
+    triangles = (directed.join(second, "low").where("high < third").join(closing, ["high", "third"])
+                 .select(F.explode(F.array("low.id", "high.id", "third.id")).alias("id"))
+                 .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
+    return degrees.join(triangles, "id", "left").select("id", "neighbours", F.coalesce("triangles", F.lit(0)).alias("triangles"))
+
+
+def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
+              rounds_per_job: int = 4) -> DataFrame:
+    """``(id, influence)`` of all ``vertices``: how often a walk along ``edges`` visits each of them.
+
+    With probability ``1 - damping``, and wherever no edge leads on, the walk goes on at any vertex.
+    Repeated edges and edges to oneself count. All values add up to 1, and each differs from the exact
+    one by at most the share ``tolerance`` of it.
+
+    What vertices without outgoing edges hand to all others is the same for everyone. So a plain sum over
+    incoming edges is iterated, starting from 1 per vertex, and scaled at the end. The sum only grows, and
+    its growth tells how far it still is from its limit.
+    """
+    checkpoint_root(vertices.sparkSession)
+    shares = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    weighted = edges.join(shares, "src").select("src", "dst", "share").repartition("src").persist()
+    start = vertices.select("id", F.lit(1.0).alias("score")).checkpoint()
+    scores, total, left = start, None, damping ** rounds_per_job
+    try:
+        while True:
+            for _ in range(rounds_per_job):
+                passed_on = (weighted.join(scores, F.col("src") == F.col("id"))
+                             .select(F.col("dst").alias("id"), (F.col("score") * F.col("share")).alias("score")))
+                scores = start.unionByName(passed_on).groupBy("id").agg(F.sum("score").alias("score"))
+            state = Observation()
+            scores = scores.observe(state, F.sum("score").alias("total")).checkpoint()
+            before, total = total, state.get["total"]
+            if total is None or before is not None and (total - before) * left / (1 - left) <= max(tolerance, 1e-13 * total):
+                return scores.select("id", (F.col("score") / F.lit(total or 1.0)).alias("influence"))
+    finally:
+        weighted.unpersist()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.graph import (Graph, both_directions, complete_vertices,
                                       connected_components, shortest_costs, shortest_paths)
+from tablekit.operators.time_joins import overlapping_pairs
 from tablekit.sources.tables import load
 
 SELECTED_LINES = (28001, 28010)
@@ -139,6 +140,29 @@ def interchange_groups(stations: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- over a folder of tables
 
+def interchange_periods(stations: DataFrame) -> DataFrame:
+    """``(station_g_cd, station_cd1, station_cd2, open_from, closed_from)``: when two stations of an
+    interchange were both open. ``closed_from`` is null while they still are.
+
+    Planned stations, closed ones without a closing date and those with an unreadable date are left out.
+    """
+    def date(text: str):
+        return F.when(F.col(text).rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+
+    still_open = F.coalesce("close_ymd", F.lit("")) == ""
+    opened = (distinct_stations(stations).select(
+        "station_g_cd", "station_cd", date("open_ymd").alias("open_from"), date("close_ymd").alias("closed_from"),
+        still_open.alias("still_open"), "e_status")
+        .where((F.coalesce("e_status", F.lit(0)) != 1) & F.col("open_from").isNotNull()
+               & F.when(F.col("still_open"), F.coalesce("e_status", F.lit(0)) != 2)
+               .otherwise(F.coalesce(F.col("closed_from") > F.col("open_from"), F.lit(False)))))
+    return overlapping_pairs(opened, "station_g_cd", "station_cd", "open_from", "closed_from")
+
+
+def interchange_periods_at(spark: SparkSession, folder: str) -> DataFrame:
+    return interchange_periods(load(spark, folder, "rail_stations"))
+
+
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, folder, "rail_stations"), load(spark, folder, "rail_links")
 
@@ -274,3 +298,17 @@ r(id, cost, hops) AS (
 best AS (SELECT id, min(cost) AS cost FROM r GROUP BY id)
 SELECT cost, count(*) AS stations FROM best GROUP BY cost
 """
+
+INTERCHANGE_PERIODS_SQL = f"""
+WITH s AS (
+  SELECT station_g_cd, station_cd, e_status, coalesce(close_ymd, '') AS c,
+         CASE WHEN regexp_full_match(open_ymd, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(open_ymd AS DATE) END AS a,
+         CASE WHEN regexp_full_match(close_ymd, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(close_ymd AS DATE) END AS b
+  FROM {_STATIONS}),
+o AS (SELECT * FROM s WHERE coalesce(e_status, 0) <> 1 AND a IS NOT NULL AND (c = '' OR b > a)
+      AND NOT (coalesce(e_status, 0) = 2 AND c = ''))
+SELECT x.station_g_cd, x.station_cd AS station_cd1, y.station_cd AS station_cd2,
+       greatest(x.a, y.a) AS open_from, least(x.b, y.b) AS closed_from
+FROM o x JOIN o y ON x.station_g_cd = y.station_g_cd AND x.station_cd < y.station_cd
+WHERE greatest(x.a, y.a) < coalesce(least(x.b, y.b), DATE '9999-01-01')
+"""
