@@ -237,12 +237,12 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
 
 def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7,
-              rounds_per_job: int = 4) -> DataFrame:
+              rounds_per_job: int = 8) -> DataFrame:
     """``(id, influence)`` of all ``vertices``: how often a walk along ``edges`` visits each of them.
 
     With probability ``1 - damping``, and wherever no edge leads on, the walk goes on at any vertex.
-    Repeated edges and edges to oneself count. All values add up to 1, and each differs from the exact
-    one by at most the share ``tolerance`` of it.
+    Repeated edges and edges to oneself count. All values add up to 1; together they differ from the exact
+    ones by at most ``tolerance``.
 
     What vertices without outgoing edges hand to all others is the same for everyone. So a plain sum over
     incoming edges is iterated, starting from 1 per vertex, and scaled at the end. The sum only grows, and
@@ -262,7 +262,7 @@ def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
             state = Observation()
             scores = scores.observe(state, F.sum("score").alias("total")).checkpoint()
             before, total = total, state.get["total"]
-            if total is None or before is not None and (total - before) * left / (1 - left) <= max(tolerance, 1e-13 * total):
+            if total is None or before is not None and (total - before) * left / (1 - left) <= tolerance * total:
                 return scores.select("id", (F.col("score") / F.lit(total or 1.0)).alias("influence"))
     finally:
         weighted.unpersist()
