@@ -1,8 +1,8 @@
 """Collocations: phrases whose words stand together far more often than chance explains.
 
 A phrase that occurs often enough has only parts that do. So words are counted first, then pairs of
-frequent words, and only words in an unbroken row of frequent pairs start a longer window. Each such
-word gives one window of up to five words, padded at its end. A ROLLUP over the window's columns sums
+frequent words, then three words of two frequent pairs. Each word that begins a frequent pair gives one
+window of up to five words, padded from where it holds anything rarer. A ROLLUP over the window's columns sums
 the windows by ever shorter beginnings, which counts the phrases of every length at once.
 """
 
@@ -23,9 +23,9 @@ from tablekit.session import checkpoint_root
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
-# Bits of a filter that knows frequent words or pairs by their hash. Its size is fixed; where it says
+# Bits of a filter that knows frequent words, pairs or threes by their hash. Its size is fixed; where it says
 # yes by mistake, rare phrases are counted in vain and left out afterwards.
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
 # Spark's xxhash64 starts from this seed.
 HASH_SEED = 42
 # This byte occurs in no UTF-8 text, so it can stand for the end of a piece.
@@ -56,21 +56,29 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([*counts.values(), counts.total()], pa.int64())], ["lang", "word", "n"])
 
 
-class Numbered:
-    """Words of one language as numbers, with a hash per distinct word and per pair of neighbours."""
+class Sequences:
+    """Sequences of one, two, ... words of a text: the hash at each place, and which may be frequent.
 
-    def __init__(self, lang: str, words: list[bytes], frequent: np.ndarray):
+    ``filters`` know the frequent sequences of one word, of two and so on. ``longer`` marks the places of
+    sequences one word longer than those whose parts may all be frequent, and ``hashes`` has their hashes.
+    """
+
+    def __init__(self, lang: str, words: list[bytes], filters: list[np.ndarray]):
         self.distinct = list(dict.fromkeys(words))
         numbers = dict(zip(self.distinct, range(len(self.distinct))))
         self.codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
         seed = xxhash.xxh64_intdigest(lang.encode(), HASH_SEED)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in self.distinct),
+        single = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in self.distinct),
                              np.uint64, len(self.distinct))
-        known = is_set(frequent, hashes)
+        known = is_set(filters[0], single)
         if END in numbers:
             known[numbers[END]] = False
-        self.pairs = hashes[self.codes[:-1]] * np.uint64(0x9E3779B97F4A7C15) + hashes[self.codes[1:]]
-        self.frequent = known[self.codes[:-1]] & known[self.codes[1:]]
+        single, self.hashes, self.frequent = single[self.codes], single[self.codes], [known[self.codes]]
+        for size in range(1, len(filters) + 1):
+            self.hashes = self.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[size:]
+            self.longer = self.frequent[-1][:-1] & self.frequent[-1][1:]
+            if size < len(filters):
+                self.frequent.append(self.longer & is_set(filters[size], self.hashes))
 
 
 def is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -92,34 +100,37 @@ def bits_of(hashes: DataFrame) -> np.ndarray:
     return bits
 
 
-def count_pairs(documents: DataFrame, words: np.ndarray) -> DataFrame:
-    """(hash, n) of neighbouring words that are both frequent."""
+def count_longer(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+    """(hash, n) of the sequences one word longer than those ``filters`` know, if their parts are frequent."""
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, found in by_language(batches):
-            numbered = Numbered(lang, found, words)
-            hashes, counts = np.unique(numbered.pairs[numbered.frequent], return_counts=True)
+        for lang, words in by_language(batches):
+            found = Sequences(lang, words, filters)
+            hashes, counts = np.unique(found.hashes[found.longer], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)],
                                              ["hash", "n"])
 
     return documents.mapInArrow(over_partition, "hash BIGINT, n BIGINT").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def count_windows(documents: DataFrame, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """Windows of two to five words that begin a row of frequent pairs, padded with null, and their number."""
+def count_windows(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
+    """Windows of two to five words, padded with null, and their number.
+
+    A window begins with a frequent pair and goes on while its last three words are frequent.
+    """
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, found in by_language(batches):
-            numbered = Numbered(lang, found, words)
-            goes_on = np.zeros(len(found) + LONGEST, bool)
-            follows = numbered.frequent & is_set(pairs, numbered.pairs)
-            goes_on[:len(follows)] = follows
-            starts = np.flatnonzero(goes_on)
+        for lang, words in by_language(batches):
+            found = Sequences(lang, words, filters)
+            _, pairs, threes = found.frequent
+            starts = np.flatnonzero(pairs)
+            threes = np.append(threes, np.zeros(LONGEST, bool))
             codes = np.full((len(starts), LONGEST), -1)
+            codes[:, 0], codes[:, 1] = found.codes[starts], found.codes[starts + 1]
             inside = np.ones(len(starts), bool)
-            for lead in range(LONGEST):
-                codes[inside, lead] = numbered.codes[starts[inside] + lead]
-                inside &= goes_on[starts + lead]
+            for lead in range(2, LONGEST):
+                inside &= threes[starts + lead - 2]
+                codes[inside, lead] = found.codes[starts[inside] + lead]
             codes, counts = np.unique(codes, axis=0, return_counts=True)
-            distinct = pa.array(numbered.distinct, pa.binary())
+            distinct = pa.array(found.distinct, pa.binary())
             columns = [distinct.take(pa.array(column, mask=column < 0)).cast(pa.string()) for column in codes.T]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(codes), pa.string()), *columns, pa.array(counts)], ["lang", *WINDOW, "n"])
@@ -142,9 +153,10 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> tuple[
     words = (documents.mapInArrow(count_words, "lang STRING, word STRING, n BIGINT")
              .groupBy("lang", "word").agg(F.sum("n").alias("n"))
              .where((F.col("n") >= min_count) | F.col("word").isNull()).checkpoint())
-    word_bits = bits_of(words.where("word IS NOT NULL").select(F.xxhash64("lang", "word").alias("hash")))
-    pair_bits = bits_of(count_pairs(documents, word_bits).where(F.col("n") >= min_count))
-    rolled = (count_windows(documents, word_bits, pair_bits)
+    filters = [bits_of(words.where("word IS NOT NULL").select(F.xxhash64("lang", "word").alias("hash")))]
+    for _ in ("pairs", "threes"):
+        filters.append(bits_of(count_longer(documents, list(filters)).where(F.col("n") >= min_count)))
+    rolled = (count_windows(documents, filters)
               .rollup("lang", *WINDOW).agg(F.sum("n").alias("a"), F.grouping_id().alias("summed_up")))
     # Padding ends a window, so a beginning is a phrase only if its last column holds a word.
     beginning = F.array_compact(F.array(*WINDOW))
