@@ -35,7 +35,7 @@ def text_to_long(col) -> Column:
 
 
 def text_to_double(col) -> Column:
-    """Trimmed text read as a plain decimal number (``4900.0``); null for any other text, such as
-    ``1,900``, ``12d``, ``NaN`` or empty text."""
-    text = F.trim(_col(col))
+    """Text without surrounding white space read as a plain decimal number (``4900.0``); null for any
+    other text, such as ``1,900``, ``12d``, ``NaN`` or empty text."""
+    text = F.btrim(_col(col), F.lit(" \t\n\r\x0b\x0c"))
     return F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))

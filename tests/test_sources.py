@@ -177,3 +177,8 @@ def test_comparison_of_empty_tables(spark, scratch):
     rows = generate.compare_with_generated(spark.createDataFrame([], schemas.SHOP_SALES),
                                            spark.createDataFrame([], schemas.SURVEY_RESPONSES), scratch).collect()
     assert {tuple(r)[2:] for r in rows} == {(0, 0, None, None, None, None)}
+
+
+def test_prices_may_have_any_white_space_around_them(spark):
+    df = spark.createDataFrame([("\t4900.0\r\n",), (" 12 ",), ("1 2",), ("\t",)], "value string")
+    assert [row[0] for row in df.select(text_to_double("value")).collect()] == [4900.0, 12.0, None, None]
