@@ -12,6 +12,8 @@ cross-validated jobs use ``pyspark.ml`` pipelines (``StandardScaler``, ``LinearR
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -26,7 +28,7 @@ from tablekit.functions.features import weekend_flag
 from tablekit.operators.regression import (cross_validate, fit_linear, fold_of,
                                            normal_equations, normal_equations_by,
                                            solve_any_rank, split_side)
-from tablekit.session import fresh_folder
+from tablekit.session import checkpoint_root, fresh_folder
 from tablekit.sources.tables import load
 
 FEATURES = ["avg_temp", "rainfall", "weekend"]
@@ -100,6 +102,58 @@ def weekend_takings_uplift(weather: DataFrame, sales: DataFrame) -> DataFrame:
         "uplift", F.try_divide(F.col("weekend_mean"), F.when(F.col("weekday_mean") != 0, F.col("weekday_mean"))))
 
 
+def shop_models(rows: DataFrame) -> DataFrame:
+    """``(shop_id, centre, weights)``: least squares of ``label`` on ``features``, a model per shop.
+
+    A fitted value is ``centre`` plus the weighted features. Features that are constant in a shop or follow
+    from others there take no weight of their own, which changes no fitted value.
+    """
+    x = [F.col("features")[at] for at in range(len(FEATURES))]
+    moments = rows.groupBy("shop_id").agg(
+        F.array(*[F.avg(value) for value in x], F.avg("label")).alias("means"),
+        F.array(*[F.covar_pop(one, other) for one in x for other in [*x, F.col("label")]]).alias("products"),
+        F.array(*[F.max(value) > F.min(value) for value in x]).alias("varies"))
+
+    def solve(means: pa.Array, products: pa.Array, varies: pa.Array) -> pa.Array:
+        size = len(FEATURES)
+        means = means.flatten().to_numpy().reshape(-1, size + 1)
+        products = products.flatten().to_numpy().reshape(-1, size, size + 1)
+        varies = varies.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+        spread = np.sqrt(np.diagonal(products, axis1=1, axis2=2))
+        scale = np.divide(1, spread, out=np.zeros_like(spread), where=varies & (spread > 0))
+        related = products[:, :, :size] * scale[:, :, None] * scale[:, None, :]
+        inverse = np.linalg.pinv(related, rcond=1e-10, hermitian=True)
+        weights = scale * (inverse @ (products[:, :, size] * scale)[:, :, None])[:, :, 0]
+        centre = means[:, size] - (weights * means[:, :size]).sum(1)
+        return pa.StructArray.from_arrays([pa.array(centre), pa.array(list(weights), pa.list_(pa.float64()))],
+                                          ["centre", "weights"])
+
+    model = F.arrow_udf(solve, "centre DOUBLE, weights ARRAY<DOUBLE>")("means", "products", "varies")
+    return moments.select("shop_id", model.alias("model")).select("shop_id", "model.*")
+
+
+def unusual_takings_days(weather: DataFrame, sales: DataFrame, limit: float = 3.0,
+                         min_difference: float = 0.01) -> DataFrame:
+    """``(shop_id, date, sale, expected, deviation)``: days far from what a shop's own model expects.
+
+    Every shop has a model of its own over all its days. ``deviation`` is the difference between takings and
+    expectation in units of the shop's usual (root mean square) difference, negative for a bad day. Days
+    beyond ``limit`` of these and ``min_difference`` in money are returned.
+    """
+    checkpoint_root(weather.sparkSession)
+    numbers = F.concat(F.array("label"), F.col("features"))
+    finite = F.forall(numbers, lambda value: F.abs(value) < F.lit(float("inf")))
+    rows = weather_sales_features(weather, sales).where(finite).select("shop_id", "date", "label", "features").checkpoint()
+    weighted = [F.col("weights")[at] * F.col("features")[at] for at in range(len(FEATURES))]
+    fitted = (rows.join(shop_models(rows), "shop_id")
+              .select("shop_id", "date", F.col("label").alias("sale"), sum(weighted, F.col("centre")).alias("expected")))
+    difference = F.col("sale") - F.col("expected")
+    usual = fitted.groupBy("shop_id").agg(F.sqrt(F.avg(difference * difference)).alias("usual"))
+    return (fitted.join(usual, "shop_id")
+            .where((F.abs(difference) > limit * F.col("usual")) & (F.abs(difference) > min_difference))
+            .select("shop_id", "date", "sale", "expected", (difference / F.col("usual")).alias("deviation")))
+
+
 def feature_statistics(rows: DataFrame, cols=FEATURES) -> dict[str, tuple[float, float]]:
     """Mean and sample standard deviation per column, from one aggregation pass."""
     aggs = []
@@ -316,6 +370,10 @@ def weekend_takings_uplift_at(spark: SparkSession, folder: str) -> DataFrame:
     return weekend_takings_uplift(*_tables(spark, folder))
 
 
+def unusual_takings_days_at(spark: SparkSession, folder: str) -> DataFrame:
+    return unusual_takings_days(*_tables(spark, folder))
+
+
 def weather_sales_features_at(spark: SparkSession, folder: str) -> DataFrame:
     return weather_sales_features(*_tables(spark, folder))
 
