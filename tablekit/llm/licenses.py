@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.texts import load
+from tablekit.llm.texts import load, row_key
 
 # A notice phrase and the license it names.
 PHRASES = (
@@ -39,9 +39,8 @@ TEMPLATES = (
 )
 # Share of a template's distinct tokens that a block must hold.
 MIN_CONTAINMENT = 0.9
-# Blocks start at every BLOCK_STEP-th word, so any BLOCK_STEP words in a row lie in one block.
+# A notice may be spread over this many words. A block starts at every word that can matter.
 BLOCK_WORDS = 64
-BLOCK_STEP = 32
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -70,15 +69,15 @@ def find_phrases(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHRA
     # Cut before every phrase: each part but the first begins with one.
     parts = F.when(any_phrase, F.split("plain", f"(?<= )(?={starts})"))
     found = F.col("parts").isNotNull()
-    return (documents.select("doc_id", plain_text("text").alias("plain"))
-            .select("doc_id", (spaces(F.col("plain")) - 1).alias("n_words"), parts.alias("parts"),
+    return (documents.select("doc_id", row_key().alias("row_key"), plain_text("text").alias("plain"))
+            .select("doc_id", "row_key", (spaces(F.col("plain")) - 1).alias("n_words"), parts.alias("parts"),
                     joined_labels(F.array(*[F.when(held, label) for held, (_, label)
                                             in zip(holds, phrases)])).alias("base_labels"))
             .select("doc_id", "n_words",
                     F.when(found, F.size("parts") - 1).otherwise(0).cast("long").alias("n_base"),
                     F.when(found, spaces(F.element_at("parts", 1)) - 1).alias("first_word"),
                     F.when(found, F.col("n_words") - spaces(F.element_at("parts", -1)))
-                    .alias("last_word"), "base_labels"))
+                    .alias("last_word"), "base_labels", "row_key"))
 
 
 def words_of(plain: str) -> Column:
@@ -96,11 +95,13 @@ def rank_tokens(documents: DataFrame, tokens: Sequence[str]) -> list[str]:
 
 def find_templates(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES,
                    min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """(doc_id, license, containment) for each block and template that meet the threshold.
+    """(row_key, license, containment): the best block per place and template that meets the threshold.
 
     Only tokens of templates matter to a block, so a block is reduced to those, rarest first. For a
     template of n tokens of which k are needed, the first shared token must leave k shared tokens
-    possible in both lists (position), and the block must have k tokens at all (length).
+    possible in both lists (position), and the block must have k tokens at all (length). So every match
+    holds one of the rarest tokens. The words around each of these are filtered as one long block first;
+    only where that could match are all blocks compared whose first rare token stands there.
     """
     tokens = rank_tokens(documents, sorted({token for text, _ in templates for token in text.split()}))
     rows = []
@@ -113,34 +114,44 @@ def find_templates(documents: DataFrame, templates: Sequence[tuple[str, str]] =
     prefixes = documents.sparkSession.createDataFrame(
         rows, "token STRING, at INT, template ARRAY<STRING>, needed INT, license STRING")
     fewest, rarest = min(row[3] for row in rows), sorted({row[0] for row in rows})
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(BLOCK_STEP))
-    blocks = (documents.select("doc_id", plain_text("text").alias("plain"))
-              .select("doc_id", words_of("plain").alias("words"))
+    is_rare = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
+                       lambda at: F.array_contains(F.lit(rarest), F.get("words", at)))
+    spans = F.transform("places", lambda place, number: F.struct(
+        F.greatest(place - BLOCK_WORDS + 1, F.coalesce(F.get("places", number - 1) + 1, F.lit(0))).alias("low"),
+        place.alias("place")))
+    around = (documents.select(row_key().alias("row_key"), plain_text("text").alias("plain"))
+              .select("row_key", words_of("plain").alias("words"))
               # Most documents hold none of the rarest tokens, so no block of theirs can match.
               .where(F.arrays_overlap("words", F.lit(rarest)))
-              .select("doc_id", F.explode(F.transform(
-                  starts, lambda start: F.slice("words", start, BLOCK_WORDS))).alias("words"))
-              .select("doc_id", F.array_intersect(F.lit(tokens), "words").alias("block"))
+              .select("row_key", "words", is_rare.alias("places"))
+              .select("row_key", "words", F.inline(spans))
+              .select("row_key", (F.col("place") - F.col("low")).alias("last_start"),
+                      F.slice("words", F.col("low") + 1, F.col("place") - F.col("low") + BLOCK_WORDS).alias("words"))
+              .withColumn("block", F.array_intersect(F.lit(tokens), "words"))
               .where(F.size("block") >= fewest))
-    shared = F.size(F.array_intersect("block", "template"))
-    return (blocks.select("doc_id", "block", F.posexplode("block").alias("place", "token"))
+    shared = F.array_intersect("block", "template")
+    held = F.array_max(F.transform(F.sequence(F.lit(0), "last_start"), lambda start: F.size(
+        F.array_intersect("template", F.slice("words", start + 1, F.lit(BLOCK_WORDS))))))
+    return (around.select("*", F.posexplode("block").alias("at_block", "token"))
             .join(F.broadcast(prefixes), "token")
-            .where((F.size("block") - F.col("place") >= F.col("needed"))
+            .where((F.size("block") - F.col("at_block") >= F.col("needed"))
                    & (F.size("template") - F.col("at") >= F.col("needed")))
-            .where(shared >= F.col("needed"))
-            .select("doc_id", "license", (shared / F.size("template")).alias("containment")))
+            # Other shared tokens lead to the same pair.
+            .where((F.size(shared) >= F.col("needed")) & (F.get(shared, F.lit(0)) == F.col("token")))
+            .select("row_key", "license", "needed", F.size("template").alias("size"), held.alias("held"))
+            .where("held >= needed").select("row_key", "license", (F.col("held") / F.col("size")).alias("containment")))
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """One row per document with its phrases, and ``labels`` and ``score`` of both methods.
 
     ``score`` is 1 where a phrase stands, else the best containment of a template, else 0. A null
-    text has no words. Rows with the same ``doc_id`` share what templates find in any of them.
+    text has no words. Every row is judged by its own text, also without an id or with a repeated one.
     """
-    matched = (find_templates(documents).groupBy("doc_id")
+    matched = (find_templates(documents).groupBy("row_key")
                .agg(F.collect_set("license").alias("licenses"), F.max("containment").alias("best")))
     both = F.concat(F.split("base_labels", ","), F.coalesce("licenses", F.array().cast("array<string>")))
-    return (find_phrases(documents).join(matched, "doc_id", "left")
+    return (find_phrases(documents).join(matched, "row_key", "left")
             .select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels",
                     joined_labels(F.filter(both, lambda label: label != "")).alias("labels"),
                     F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0)))

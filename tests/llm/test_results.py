@@ -15,7 +15,7 @@ import pytest
 import corpus_pipeline
 from tablekit.llm import (archives, contamination, fingerprints, languages, licenses, lines, packing,
                           quality, token_counts, toxicity, vocabulary)
-from tablekit.llm.texts import code_words, plain_words
+from tablekit.llm.texts import code_words, plain_words, row_key
 
 
 def words(rng, count, letters="abcdefgh", size=4):
@@ -235,20 +235,29 @@ def test_templates_equal_brute_force(spark):
         notice = rng.choice(licenses.TEMPLATES)[0].split()
         for _ in range(rng.randrange(3)):
             notice[rng.randrange(len(notice))] = "changed"
+        # Other words, such as line numbers, may stand between those of a notice.
+        notice = [part for word in notice for part in [word, *words(rng, rng.randrange(rng.choice([1, 3, 12])))]]
         texts.append(rng.choices(common, k=rng.randrange(80)) + notice + words(rng, rng.randrange(90)))
     frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
-    want = {(doc, label) for doc, text in enumerate(texts) for start in range(0, len(text), licenses.BLOCK_STEP)
+    want = {(doc, label) for doc, text in enumerate(texts) for start in range(len(text))
             for template, label in licenses.TEMPLATES
             if len(set(template.split()) & set(text[start:start + licenses.BLOCK_WORDS]))
             >= licenses.MIN_CONTAINMENT * len(set(template.split())) - 1e-9}
-    got = {(r.doc_id, r.license) for r in licenses.find_templates(frame).collect()}
-    assert got == want and len(want) > 50
+    found = licenses.find_templates(frame).join(frame.select("doc_id", row_key().alias("row_key")), "row_key")
+    assert {(r.doc_id, r.license) for r in found.collect()} == want and len(want) > 50
+
+
+def test_rows_without_an_id_keep_their_own_license_labels(spark):
+    notice = "Licensed under the GNU General Public License, version 3"
+    rows = licenses.scan_licenses(spark.createDataFrame(
+        [(None, notice), (None, "plain words"), (4, notice), (4, "other words")], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.labels) for r in rows) == [(0, ""), (0, "gpl-3"), (4, ""), (4, "gpl-3")]
 
 
 def test_phrase_places(spark):
     text = "Under the MIT-License; cc by nc CC BY-NC under the mit licenses"
     row = licenses.find_phrases(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
-    assert tuple(row) == (1, 14, 3, 0, 7, "cc-by-nc,mit")
+    assert tuple(row)[:-1] == (1, 14, 3, 0, 7, "cc-by-nc,mit")
     assert len(plain_words(text.encode())) == 14
 
 
