@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.graph import (Graph, both_directions, complete_vertices,
                                       connected_components, shortest_costs, shortest_paths)
+from tablekit.operators.places import nearest_of_another_group
 from tablekit.operators.time_joins import overlapping_pairs
 from tablekit.sources.tables import load
 
@@ -159,6 +160,23 @@ def interchange_periods(stations: DataFrame) -> DataFrame:
     return overlapping_pairs(opened, "station_g_cd", "station_cd", "open_from", "closed_from")
 
 
+def nearest_alternative_station(stations: DataFrame) -> DataFrame:
+    """``(station_cd, alternative_cd, distance_km)``: for each open station the nearest open one outside its
+    interchange.
+
+    Stations without usable coordinates are neither asked for nor offered.
+    """
+    placed = (distinct_stations(stations.select("station_cd", "station_g_cd", "lon", "lat", "e_status"))
+              .where("e_status = 0 AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90"))
+    return (nearest_of_another_group(placed.select(F.col("station_cd").alias("id"),
+                                                   F.col("station_g_cd").alias("group"), "lon", "lat"))
+            .toDF("station_cd", "alternative_cd", "distance_km"))
+
+
+def nearest_alternative_station_at(spark: SparkSession, folder: str) -> DataFrame:
+    return nearest_alternative_station(load(spark, folder, "rail_stations"))
+
+
 def interchange_periods_at(spark: SparkSession, folder: str) -> DataFrame:
     return interchange_periods(load(spark, folder, "rail_stations"))
 
@@ -312,3 +330,14 @@ SELECT x.station_g_cd, x.station_cd AS station_cd1, y.station_cd AS station_cd2,
 FROM o x JOIN o y ON x.station_g_cd = y.station_g_cd AND x.station_cd < y.station_cd
 WHERE greatest(x.a, y.a) < coalesce(least(x.b, y.b), DATE '9999-01-01')
 """
+
+NEAREST_ALTERNATIVE_STATION_SQL = """
+WITH s AS (SELECT DISTINCT station_cd, station_g_cd, radians(lon) AS lon, radians(lat) AS lat FROM rail_stations
+           WHERE e_status = 0 AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90),
+d AS (SELECT a.station_cd, b.station_cd AS alternative_cd,
+             2 * 6371 * asin(least(1, sqrt(power(sin((a.lat - b.lat) / 2), 2)
+                 + cos(a.lat) * cos(b.lat) * power(sin((a.lon - b.lon) / 2), 2)))) AS distance_km
+      FROM s a LEFT JOIN s b ON a.station_g_cd <> b.station_g_cd)
+SELECT station_cd, alternative_cd, distance_km FROM d
+QUALIFY row_number() OVER (PARTITION BY station_cd ORDER BY round(distance_km, 9), alternative_cd) = 1
+"""
