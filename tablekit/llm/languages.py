@@ -7,9 +7,10 @@ all of them, computed from left to right, so no single segmentation has to be ri
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +25,17 @@ UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 # Added to the count of every piece in every language.
 SMOOTHING = 0.5
-# Longer runs of bytes are scored in parts of this size.
-PART_BYTES = 32
-WORDS_AT_ONCE = 50_000
+# Pieces of longer words are counted in parts of this size, since the tokenizer slows down on very long ones.
+PART_BYTES = 1024
+WORDS_AT_ONCE = 20_000
+# Probabilities are scaled back to 1 after so many bytes, before they become too small for a double.
+SCALE_BYTES = 16
 PIECE_PATTERN = r"\s?\S+"
 
 
 def lower_words(text: str | None) -> list[bytes]:
-    """Words of a text in lower case, with one space in front, long ones in parts."""
-    words = [b" " + word for word in plain_words((text or "").lower().encode())]
-    if max(map(len, words), default=0) <= PART_BYTES:
-        return words
-    return [word[at:at + PART_BYTES] for word in words for at in range(0, len(word), PART_BYTES)]
+    """Words of a text in lower case, with one space in front."""
+    return [b" " + word for word in plain_words((text or "").lower().encode())]
 
 
 @lru_cache(maxsize=1)
@@ -57,7 +57,8 @@ def count_pieces(documents: DataFrame, vocabulary_path: str) -> DataFrame:
                 words.setdefault(lang, Counter()).update(lower_words(text))
             for lang, times in words.items():
                 # Parts of long words may end inside a character, so pieces are found for bytes.
-                pieces = [encoding._encode_single_piece(word) for word in times]
+                pieces = [[piece for at in range(0, len(word), PART_BYTES)
+                           for piece in encoding._encode_single_piece(word[at:at + PART_BYTES])] for word in times]
                 total = np.bincount(
                     np.fromiter((piece for word in pieces for piece in word), np.int64),
                     np.repeat(list(times.values()), [len(word) for word in pieces]))
@@ -82,25 +83,40 @@ class LanguageModel:
         """Log probability of each word in each language, summed over all segmentations."""
         trie = load_trie(self.vocabulary_path)
         order, columns = word_columns(words)
-        letters = list(columns)
-        # so_far[i] holds, per word, the probability of its first i bytes.
-        so_far = np.zeros((len(letters) + 1, len(words), len(self.langs)))
+        # Pieces reach only so far, whatever the length of a word. So the probabilities of a word's
+        # first i bytes are kept for the next few i alone, in turn.
+        slots = min(int(trie.depth.max()), max(map(len, words), default=0)) + 1
+        so_far = np.zeros((slots, len(words), len(self.langs)))
         so_far[0] = 1
-        for start in range(len(letters)):
-            alive = np.arange(len(letters[start]))
+        scores = np.zeros((len(words), len(self.langs)))
+        letters = deque(islice(columns, slots - 1))
+        start = 0
+        while letters:
+            alive = np.arange(len(letters[0]))
             node = np.zeros(len(alive), np.int64)
-            for end in range(start, len(letters)):
-                inside = alive < len(letters[end])
+            for ahead, column in enumerate(letters, 1):
+                inside = alive < len(column)
                 alive, node = alive[inside], node[inside]
-                node = trie.child[node, letters[end][alive]]
+                node = trie.child[node, column[alive]]
                 alive, node = alive[node >= 0], node[node >= 0]
                 if not len(alive):
                     break
                 piece = trie.token[node]
                 whole = alive[piece >= 0]
-                so_far[end + 1, whole] += so_far[start, whole] * self.chances[piece[piece >= 0]]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        return np.log(so_far[lengths, np.argsort(order)])
+                so_far[(start + ahead) % slots, whole] += (so_far[start % slots, whole]
+                                                           * self.chances[piece[piece >= 0]])
+            so_far[start % slots, :len(letters[0])] = 0
+            start += 1
+            # Words stand from long to short, so those that end here are the last ones.
+            ending = slice(len(letters[1]) if len(letters) > 1 else 0, len(letters.popleft()))
+            scores[ending] += np.log(so_far[start % slots, ending])
+            letters.extend(islice(columns, 1))
+            if start % SCALE_BYTES == 0 and letters:
+                going_on = so_far[:, :len(letters[0])]
+                largest = going_on.max(0)
+                going_on /= largest
+                scores[:len(letters[0])] += np.log(largest)
+        return scores[np.argsort(order)]
 
     def text_scores(self, texts: list[str | None]) -> np.ndarray:
         """Log probability of each text in each language; each distinct word is scored once."""

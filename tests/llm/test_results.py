@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -186,6 +187,17 @@ def test_word_probability_sums_all_segmentations(tokenizer_dir):
     sample = [b" words", b" o", b" \xc3\xbcber", b"q"]
     assert np.allclose(model.word_scores(sample), np.log([total(word) for word in sample]))
 
+    def long_total(word, lang):
+        so_far = [Decimal(1)]
+        for end in range(1, len(word) + 1):
+            so_far.append(sum((so_far[start] * Decimal(float(model.chances[numbers[word[start:end]], lang]))
+                               for start in range(max(0, end - 40), end) if word[start:end] in numbers), Decimal(0)))
+        return float(so_far[-1].ln())
+
+    # Words far too long for the product of their probabilities to fit a double, beside short ones.
+    sample = [b" o", " 東京都は日本の首都である".encode() * 40, b"x" * 700, b" words" * 9, b" words"]
+    assert np.allclose(model.word_scores(sample), [[long_total(word, lang) for lang in (0, 1)] for word in sample])
+
 
 def test_held_out_languages_and_toxic_texts(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
