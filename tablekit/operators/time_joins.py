@@ -40,16 +40,15 @@ def overlapping_pairs(intervals: DataFrame, group: str, key: str, start: str, en
 
     Returns ``group``, the smaller and greater ``key`` as ``key1`` and ``key2``, and the common
     ``start`` and ``end``; a null ``end`` is open. The later of two overlapping intervals begins inside
-    the other, so it is looked up only in the ``stretch`` of its beginning.
+    the other, so an interval is looked up in each ``stretch`` it reaches in which one of its group begins.
     """
     rows = intervals.select(F.col(group).alias("g"), F.col(key).alias("k"), F.col(start).alias("a"), F.col(end).alias("b"))
-    # An open interval has to reach only to the last beginning.
-    last = rows.agg(F.max("a")).first()[0]
     stretch_of = lambda date: F.date_trunc(stretch, date)
-    until = F.least(F.coalesce("b", F.lit(last)), F.lit(last))
-    first = rows.where(until >= F.col("a")).select("g", F.struct("k", "a", "b").alias("one"), F.explode(F.sequence(
-        stretch_of("a"), stretch_of(until), F.expr(f"INTERVAL 1 {stretch}"))).alias("at"))
     second = rows.select("g", F.struct("k", "a", "b").alias("two"), stretch_of("a").alias("at"))
+    # Long intervals meet many stretches, which Spark can't foresee: neither join may be a broadcast.
+    first = (rows.join(second.select("g", "at").distinct().hint("merge"), "g")
+             .where((F.col("at") >= stretch_of("a")) & (F.col("b").isNull() | (F.col("at") < F.col("b"))))
+             .select("g", F.struct("k", "a", "b").alias("one"), "at").hint("merge"))
     later = F.struct("two.a", "two.k") > F.struct("one.a", "one.k")
     return (first.join(second, ["g", "at"])
             .where(later & (F.col("one.b").isNull() | (F.col("two.a") < F.col("one.b"))))
