@@ -228,3 +228,19 @@ def test_interval_counts_on_a_schedule(spark, scratch):
         query.stop()
     got = {(r.batch_start, r.word): r["count"] for r in jobs.read_interval_word_counts(spark, out).collect()}
     assert got == {(dt.datetime(2019, 1, 1), "a"): 2, (dt.datetime(2019, 1, 1), "b"): 1}
+
+
+@pytest.mark.parametrize("read,schema", [
+    (jobs.read_interval_word_counts, "batch_start timestamp_ntz, word string, count long"),
+])
+def test_rows_of_one_batch_are_not_gathered_in_one_task(spark, scratch, read, schema):
+    for _ in range(2):
+        jobs._write_batch(scratch)(spark.createDataFrame([(dt.datetime(2019, 1, 1), "a", 2)], schema), 0)
+    small = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(small, "-1")  # As for tables too large to send to every task.
+    try:
+        got = read(spark, scratch)
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(row) for row in got.collect()] == [(dt.datetime(2019, 1, 1), "a", 2)]
+    finally:
+        spark.conf.unset(small)
