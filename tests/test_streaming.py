@@ -232,6 +232,7 @@ def test_interval_counts_on_a_schedule(spark, scratch):
 
 @pytest.mark.parametrize("read,schema", [
     (jobs.read_interval_word_counts, "batch_start timestamp_ntz, word string, count long"),
+    (jobs.read_message_interval_word_counts, "window_start timestamp_ntz, word string, count long"),
 ])
 def test_rows_of_one_batch_are_not_gathered_in_one_task(spark, scratch, read, schema):
     for _ in range(2):
