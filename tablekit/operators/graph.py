@@ -245,24 +245,47 @@ def influence(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tole
     ones by at most ``tolerance``.
 
     What vertices without outgoing edges hand to all others is the same for everyone. So a plain sum over
-    incoming edges is iterated, starting from 1 per vertex, and scaled at the end. The sum only grows, and
-    its growth tells how far it still is from its limit.
+    incoming edges is iterated, and scaled at the end. After ``rounds_per_job`` rounds its last two changes
+    mostly point the same way; then all changes still to come are estimated from them and added at once.
     """
     checkpoint_root(vertices.sparkSession)
     shares = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
     weighted = edges.join(shares, "src").select("src", "dst", "share").repartition("src").persist()
     start = vertices.select("id", F.lit(1.0).alias("score")).checkpoint()
-    scores, total, left = start, None, damping ** rounds_per_job
+
+    def passed_on(scores: DataFrame) -> DataFrame:
+        return (weighted.join(scores, F.col("src") == F.col("id"))
+                .select(F.col("dst").alias("id"), (F.col("score") * F.col("share")).alias("score")))
+
+    scores, last_change = start.withColumn("score", F.lit(1 / (1 - damping))), None
+    change, earlier_change = F.col("score") - F.col("before"), F.col("before") - F.col("earlier")
     try:
         while True:
-            for _ in range(rounds_per_job):
-                passed_on = (weighted.join(scores, F.col("src") == F.col("id"))
-                             .select(F.col("dst").alias("id"), (F.col("score") * F.col("share")).alias("score")))
-                scores = start.unionByName(passed_on).groupBy("id").agg(F.sum("score").alias("score"))
-            state = Observation()
-            scores = scores.observe(state, F.sum("score").alias("total")).checkpoint()
-            before, total = total, state.get["total"]
-            if total is None or before is not None and (total - before) * left / (1 - left) <= tolerance * total:
-                return scores.select("id", (F.col("score") / F.lit(total or 1.0)).alias("influence"))
+            for _ in range(rounds_per_job - 2):
+                scores = start.unionByName(passed_on(scores)).groupBy("id").agg(F.sum("score").alias("score"))
+            scores = scores.withColumn("before", F.lit(0.0)).checkpoint()
+            for _ in range(2):
+                state = Observation()
+                kept = scores.select("id", F.lit(1.0).alias("score"), F.col("score").alias("before"),
+                                     F.col("before").alias("earlier"))
+                scores = (kept.unionByName(passed_on(scores), allowMissingColumns=True).groupBy("id")
+                          .agg(F.sum("score").alias("score"), F.max("before").alias("before"), F.max("earlier").alias("earlier"))
+                          .observe(state, F.count(F.lit(1)).alias("vertices"), F.sum("score").alias("total"),
+                                   F.sum("before").alias("before"), F.sum(F.abs(change)).alias("change"),
+                                   F.sum(change * earlier_change).alias("along"),
+                                   F.sum(earlier_change * earlier_change).alias("length")).checkpoint())
+            sums = state.get
+            if not sums["vertices"] or 2 * sums["change"] * damping / (1 - damping) <= tolerance * sums["total"]:
+                break
+            # A change shrinks by the damping at least. An estimate that made things worse is left to settle.
+            ratio = min(max(sums["along"] / sums["length"], 0.0), damping) if sums["length"] else 0.0
+            if last_change is not None and sums["change"] >= last_change:
+                ratio = 0.0
+            last_change = sums["change"]
+            scores = scores.select("id", F.greatest(F.lit(1.0), F.col("score") + change * F.lit(ratio / (1 - ratio))).alias("score"))
+        # One step of the walk from the scaled scores before: what the edges don't pass on is shared by all.
+        before, count = sums["before"] or 1.0, sums["vertices"] or 1
+        shared = (1 - (sums["total"] or 0.0) / before + count / before) / count
+        return scores.select("id", ((F.col("score") - 1) / F.lit(before) + F.lit(shared)).alias("influence"))
     finally:
         weighted.unpersist()
