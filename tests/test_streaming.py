@@ -97,6 +97,20 @@ def test_relay_once_across_restart(spark, scratch):
     assert run() == [("t", 0, "user-1", "a b"), ("t", 1, None, ""), ("t", 2, "user-2", "late")]
 
 
+def test_a_backlog_of_messages_is_read_in_bounded_batches(spark, scratch, monkeypatch):
+    # Messages are made up for the test; the last file delivers one of the first again.
+    for offset in [0, 1, 2, 0]:
+        rows = _message_rows([("t", 0, offset, 1, None, f"a w{offset}")])
+        (spark.createDataFrame(rows, schemas.BROKER_MESSAGES).coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/broker_messages.parquet"))
+    monkeypatch.setattr(jobs, "MESSAGE_BATCH_BYTES", 1)
+    out = f"{scratch}/out"
+    jobs.message_interval_word_counts(jobs._messages(spark, scratch), out, f"{scratch}/ckpt")
+    assert len(os.listdir(out)) >= 4
+    counts = jobs.read_message_interval_word_counts(spark, out)
+    assert {r.word: r["count"] for r in counts.collect()} == {"a": 3, "w0": 1, "w1": 1, "w2": 1}
+
+
 def test_running_totals_continue_after_restart(spark, scratch):
     watched, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
     os.makedirs(watched)
