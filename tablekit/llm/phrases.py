@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ END = b"\xff"
 ENDS = bytes(0xFF if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
 WINDOW = [f"w{i}" for i in range(1, LONGEST + 1)]
+# Rows of windows that a task holds, to sum them over several slices of its text.
+HELD_WINDOWS = 1 << 19
 
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -112,6 +115,19 @@ def count_longer(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     return documents.mapInArrow(over_partition, "hash BIGINT, n BIGINT").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
+def summed(windows: Iterator[pa.RecordBatch], most: int = HELD_WINDOWS) -> Iterator[pa.RecordBatch]:
+    """The windows of many slices with equal ones added up, whenever ``most`` rows are held and at the end."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(windows, [None]):
+        if batch is not None:
+            held.append(batch)
+        if held and (batch is None or sum(part.num_rows for part in held) >= most):
+            total = (pa.Table.from_batches(held).group_by(["lang", *WINDOW], use_threads=False)
+                     .aggregate([("n", "sum")]).select(["lang", *WINDOW, "n_sum"]))
+            yield from total.rename_columns(["lang", *WINDOW, "n"]).to_batches(max_chunksize=1 << 16)
+            held = []
+
+
 def count_windows(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
     """Windows of two to five words, padded with null, and their number.
 
@@ -136,7 +152,7 @@ def count_windows(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
                 [pa.array([lang] * len(codes), pa.string()), *columns, pa.array(counts)], ["lang", *WINDOW, "n"])
 
     fields = ", ".join(f"{name} STRING" for name in ["lang", *WINDOW])
-    return documents.mapInArrow(over_partition, f"{fields}, n BIGINT")
+    return documents.mapInArrow(lambda batches: summed(over_partition(batches)), f"{fields}, n BIGINT")
 
 
 def joined(words: Column) -> Column:

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from tablekit.llm import phrases
 
 
@@ -64,3 +66,19 @@ def test_odd_rows(odd_documents, no_documents):
     got = phrases.collocations(odd_documents).collect()
     assert {(row["lang"], row["phrase"]) for row in got} >= {("de", "wort und satz über öl")}
     assert phrases.collocations(no_documents).count() == 0
+
+
+def test_a_task_passes_on_each_window_once():
+    names = ["lang", *phrases.WINDOW, "n"]
+
+    def windows(*rows):
+        kinds = [pa.string()] * 6 + [pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+
+    pair, three = ("en", "a", "b", None, None, None), ("en", "a", "b", "c", None, None)
+    slices = [windows((*pair, 2), (*three, 1)), windows((*pair, 3)), windows((*three, 4))]
+    got = [tuple(row.values()) for batch in phrases.summed(iter(slices)) for row in batch.to_pylist()]
+    assert sorted(got, key=str) == sorted([(*pair, 5), (*three, 5)], key=str)
+    held = list(phrases.summed(iter(slices), most=3))
+    assert len(held) == 2 and sum(sum(batch["n"].to_pylist()) for batch in held) == 10
+    assert list(phrases.summed(iter([]))) == []
