@@ -217,6 +217,27 @@ def test_watched_folder_counts_per_file(spark, scratch):
     assert got == {("a.txt", "x"): 2, ("a.txt", "y"): 1, ("sub/b.txt", "x"): 1}
 
 
+def test_each_file_is_one_batch_of_one_job(spark, scratch):
+    watched = f"{scratch}/watched"
+    os.makedirs(watched)
+    for number in range(3):
+        with open(f"{watched}/{number}.txt", "w") as file:
+            file.write("x y x\nx" if number else "")
+    query = jobs.relay_file_word_counts(stream_files(spark, watched), f"{scratch}/out-0", f"{scratch}/checkpoint-0")
+    query.awaitTermination()
+    assert sum(name.isdigit() for name in os.listdir(f"{scratch}/checkpoint-0/commits")) == 3
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 3
+
+    # The last batch is replayed as after a crash before its commit, and one more file has come.
+    for name in ("2", ".2.crc"):
+        os.rename(f"{scratch}/checkpoint-0/commits/{name}", f"{scratch}/lost-{name}")
+    with open(f"{watched}/3.txt", "w") as file:
+        file.write("z")
+    got = jobs.folders_word_counts(spark, [watched], scratch).collect()
+    assert sorted((os.path.basename(row["file_path"]), row["word"], row["count"]) for row in got) == [
+        ("1.txt", "x", 3), ("1.txt", "y", 1), ("2.txt", "x", 3), ("2.txt", "y", 1), ("3.txt", "z", 1)]
+
+
 def test_decode_kafka_shaped_rows(spark):
     # Made-up message rows in the Kafka source's shape: zoned timestamp, byte key and value.
     rows = spark.createDataFrame(
