@@ -18,14 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators.similarity import cosine_top_k, score_block
+from tablekit.operators.similarity import BLOCK_VALUES, BLOCKS, LEAST_ROWS, cosine_top_k, score_block
 from tablekit.session import checkpoint_root
 
 # The centers are learned from about this many vectors of each length and reach every executor, so
-# their number is bounded. Each visited cell is searched in blocks of at most BLOCK_ROWS vectors a side.
+# their number is bounded.
 SAMPLE_VECTORS = 20_000
 MAX_CELLS = 16_384
-BLOCK_ROWS = 4_096
 # Vectors searched for exactly to measure how many cells a query has to visit.
 SAMPLE_QUERIES = 300
 WANTED_RECALL = 0.96
@@ -137,25 +136,34 @@ def search_index(queries: DataFrame, folder: str, k: int, query_key: str, key: s
     held = max(1, sum(int(sizes.sum()) for sizes in cells.sizes.values()))
     per_vector = distinct.count() / held
 
-    # A cell of many vectors is cut into parts on both sides, and every two parts meet in one task.
-    sizes = spark.createDataFrame(
-        [(length, cell, math.ceil(size / BLOCK_ROWS), math.ceil(size * per_vector * cells.visits[length] / BLOCK_ROWS))
-         for length, counted in cells.sizes.items() for cell, size in enumerate(counted.tolist()) if size],
-        "length INT, cell INT, parts INT, query_parts INT")
-
-    def dealt(rows: DataFrame, own: str, other: str, key: str) -> DataFrame:
-        part = {own: F.pmod(F.xxhash64(key), F.greatest(own, F.lit(1))).cast("int"),
-                other: F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))}
-        return (rows.join(F.broadcast(sizes), ["length", "cell"])
-                .withColumn("own", part[own]).withColumn("other", part[other])
-                .drop("parts", "query_parts").withColumnsRenamed({"own": own, "other": other}))
-
-    visits = distinct.select("vec", F.size("vec").alias("length"),
-                             F.explode(F.arrow_udf(cells.nearest, "array<int>")("vec")).alias("cell"))
-    # The vector itself stands for the query until the end.
-    asked = dealt(visits, "query_parts", "parts", "vec").withColumn("q", F.xxhash64("vec"))
-    near = dealt(stored.withColumnRenamed(key, "c"), "parts", "query_parts", "c")
-    place = ["length", "cell", "parts", "query_parts"]
+    # Neighbouring cells share a block, so a query is sent once for many cells; a cell of many vectors is
+    # spread over several blocks. Queries are dealt into parts, so that a task holds a bounded number.
+    spans, blocks = [], []
+    for length, counted in cells.sizes.items():
+        rows = max(LEAST_ROWS, min(math.ceil(int(counted.sum()) / BLOCKS), BLOCK_VALUES // length))
+        ends = np.cumsum(counted)
+        firsts, lasts = (ends - counted) // rows, np.maximum(ends - 1, 0) // rows
+        spans += [(length, cell, int(first), int(last))
+                  for cell, (size, first, last) in enumerate(zip(counted, firsts, lasts)) if size]
+        parts = math.ceil(int(counted.sum()) * per_vector / rows)
+        for block in range(int(lasts.max()) + 1):
+            held_cells = np.flatnonzero((firsts <= block) & (lasts >= block) & (counted > 0))
+            blocks.append((length, block, int(held_cells[0]), int(held_cells[-1]), parts))
+    spans = spark.createDataFrame(spans, "length INT, cell INT, first INT, last INT")
+    blocks = spark.createDataFrame(blocks, "length INT, block INT, low INT, high INT, parts INT")
+
+    asked = (distinct.select(F.xxhash64("vec").alias("q"), "vec", F.size("vec").alias("length"),
+                             F.arrow_udf(cells.nearest, "array<int>")("vec").alias("visits"))
+             .join(F.broadcast(blocks), "length")
+             .withColumn("cells", F.filter("visits", lambda cell: cell.between(F.col("low"), F.col("high"))))
+             .where(F.size("cells") > 0)
+             .select("q", "vec", "cells", "length", "block", F.pmod("q", "parts").cast("int").alias("part")))
+    block = F.col("first") + F.pmod(F.xxhash64(key), F.col("last") - F.col("first") + 1).cast("int")
+    near = (stored.join(F.broadcast(spans), ["length", "cell"]).withColumn("block", block)
+            .join(F.broadcast(blocks.select("length", "block", "parts")), ["length", "block"])
+            .select(F.col(key).alias("c"), "vec", "cell", "length", "block",
+                    F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    place = ["length", "block", "part"]
     kind = stored.schema[key].dataType.simpleString()
 
     def best(asked: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
