@@ -1,20 +1,21 @@
 """Collocations: phrases whose words stand together far more often than chance explains.
 
 A phrase that occurs often enough has only parts that do. So words are counted first, then pairs of
-frequent words, then three words of two frequent pairs. Each word that begins a frequent pair gives one
-window of up to five words, padded from where it holds anything rarer. A ROLLUP over the window's columns sums
-the windows by ever shorter beginnings, which counts the phrases of every length at once.
+frequent words, then three words of two frequent pairs, and at last windows of four or five words of frequent
+threes. Frequent words are numbered, and sequences are counted by these numbers; only the phrases found
+frequent get their words back.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +25,15 @@ from tablekit.session import checkpoint_root
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
-# Bits of a filter that knows frequent words, pairs or threes by their hash. Its size is fixed; where it says
+# Bits of a filter that knows frequent pairs or threes by their hash. Its size is fixed; where it says
 # yes by mistake, rare phrases are counted in vain and left out afterwards.
 FILTER_BITS = 1 << 26
-# Spark's xxhash64 starts from this seed.
-HASH_SEED = 42
 # This byte occurs in no UTF-8 text, so it can stand for the end of a piece.
 END = b"\xff"
 ENDS = bytes(0xFF if chr(c) in ".,;:!?\n\x0b\x0c\r" else c for c in range(256))
 
 WINDOW = [f"w{i}" for i in range(1, LONGEST + 1)]
-# Rows of windows that a task holds, to sum them over several slices of its text.
+# Rows that a task holds, to sum them over several slices of its text.
 HELD_WINDOWS = 1 << 19
 
 
@@ -59,100 +58,142 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([*counts.values(), counts.total()], pa.int64())], ["lang", "word", "n"])
 
 
-class Sequences:
-    """Sequences of one, two, ... words of a text: the hash at each place, and which may be frequent.
+@dataclass(frozen=True)
+class Vocabulary:
+    """The frequent words of all languages, numbered from 1; their arrays take some ten bytes a word."""
+    langs: pa.Array
+    words: pa.Array
+
+    @property
+    def base(self) -> int:
+        """Greater than any number. It is odd, so that the last bits of a sequence's hash depend on each word."""
+        return len(self.words) + 1 | 1
+
+    def numbered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """The words of each language in a slice as numbers, with 0 for rare words and between pieces."""
+        rows = {lang: np.flatnonzero(pc.equal(self.langs, lang)) for lang in pc.unique(self.langs).to_pylist()}
+        known = {lang: (self.words.take(pa.array(places)), np.append(places + 1, 0)) for lang, places in rows.items()}
+        for lang, words in by_language(batches):
+            if lang in known:
+                frequent, numbers = known[lang]
+                # A word that is not found takes the last number, 0.
+                places = pc.index_in(pa.array(words, pa.binary()), frequent).fill_null(-1)
+                yield numbers[places.to_numpy(zero_copy_only=False)]
+
+    def named(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Language and words of numbered windows, without their padding."""
+        for batch in batches:
+            numbers = np.stack([batch.column(name) for name in WINDOW], axis=1)
+            ends = np.cumsum(np.count_nonzero(numbers, axis=1))
+            words = self.words.take(pa.array(numbers[numbers > 0] - 1)).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [self.langs.take(pa.array(numbers[:, 0] - 1)),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), words), batch.column("a")],
+                ["lang", "words", "a"])
 
-    ``filters`` know the frequent sequences of one word, of two and so on. ``longer`` marks the places of
-    sequences one word longer than those whose parts may all be frequent, and ``hashes`` has their hashes.
-    """
 
-    def __init__(self, lang: str, words: list[bytes], filters: list[np.ndarray]):
-        self.distinct = list(dict.fromkeys(words))
-        numbers = dict(zip(self.distinct, range(len(self.distinct))))
-        self.codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        seed = xxhash.xxh64_intdigest(lang.encode(), HASH_SEED)
-        single = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in self.distinct),
-                             np.uint64, len(self.distinct))
-        known = is_set(filters[0], single)
-        if END in numbers:
-            known[numbers[END]] = False
-        single, self.hashes, self.frequent = single[self.codes], single[self.codes], [known[self.codes]]
-        for size in range(1, len(filters) + 1):
-            self.hashes = self.hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + single[size:]
-            self.longer = self.frequent[-1][:-1] & self.frequent[-1][1:]
-            if size < len(filters):
-                self.frequent.append(self.longer & is_set(filters[size], self.hashes))
+def vocabulary_of(words: DataFrame) -> Vocabulary:
+    """Numbers for the rows (lang, word) of ``words``."""
+    table = words.select("lang", "word").toArrow().combine_chunks()
+    langs, found = (pa.concat_arrays(table[name].chunks) if len(table) else pa.array([], pa.string())
+                    for name in ("lang", "word"))
+    return Vocabulary(langs, found.cast(pa.binary()))
 
 
 def is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether ``bits`` has the bit of each hash."""
-    place = hashes % np.uint64(FILTER_BITS)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    place = hashes & (FILTER_BITS - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def bits_of(hashes: DataFrame) -> np.ndarray:
-    """Filter over a column ``hash``; the driver gets at most ``FILTER_BITS`` of it."""
+def bits_of(sequences: DataFrame, size: int, base: int) -> np.ndarray:
+    """Filter over numbered sequences of ``size`` words; the driver gets at most ``FILTER_BITS`` of it."""
     bits, bucket_bytes = np.zeros(FILTER_BITS // 8, np.uint8), 4096
+    place = F.lit(0).cast("long")
+    for name in WINDOW[:size]:
+        place = (place * base + F.col(name)).bitwiseAND(F.lit(FILTER_BITS - 1))
     # Spark numbers the buckets and bits of a bitmap from 1.
-    place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    buckets = (hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
+    buckets = (sequences.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
     for row in buckets.toLocalIterator():
         start = (row["bucket"] - 1) * bucket_bytes
         bits[start:start + bucket_bytes] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
-def count_longer(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
-    """(hash, n) of the sequences one word longer than those ``filters`` know, if their parts are frequent."""
-    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in by_language(batches):
-            found = Sequences(lang, words, filters)
-            hashes, counts = np.unique(found.hashes[found.longer], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)],
-                                             ["hash", "n"])
+def longer_sequences(numbers: np.ndarray, base: int, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the sequences one word longer than the last of ``filters`` knows, and which to count.
 
-    return documents.mapInArrow(over_partition, "hash BIGINT, n BIGINT").groupBy("hash").agg(F.sum("n").alias("n"))
+    ``filters`` know the frequent pairs, threes and so on. A sequence is counted if all its parts may be
+    frequent. The hash of a pair is its two numbers in one; those of longer sequences may wrap around.
+    """
+    hashes, counted = numbers, numbers > 0
+    for size, bits in enumerate([*filters, None], 1):
+        hashes = hashes[:-1] * base + numbers[size:]
+        counted = counted[:-1] & counted[1:]
+        if bits is not None:
+            counted &= is_set(bits, hashes)
+    return hashes, counted
 
 
 def summed(windows: Iterator[pa.RecordBatch], most: int = HELD_WINDOWS) -> Iterator[pa.RecordBatch]:
-    """The windows of many slices with equal ones added up, whenever ``most`` rows are held and at the end."""
+    """The rows of many slices with equal ones added up, whenever ``most`` rows are held and at the end.
+
+    The last column, ``n``, is summed.
+    """
     held: list[pa.RecordBatch] = []
     for batch in chain(windows, [None]):
         if batch is not None:
             held.append(batch)
         if held and (batch is None or sum(part.num_rows for part in held) >= most):
-            total = (pa.Table.from_batches(held).group_by(["lang", *WINDOW], use_threads=False)
-                     .aggregate([("n", "sum")]).select(["lang", *WINDOW, "n_sum"]))
-            yield from total.rename_columns(["lang", *WINDOW, "n"]).to_batches(max_chunksize=1 << 16)
+            keys = held[0].schema.names[:-1]
+            total = (pa.Table.from_batches(held).group_by(keys, use_threads=False)
+                     .aggregate([("n", "sum")]).select([*keys, "n_sum"]))
+            yield from total.rename_columns([*keys, "n"]).to_batches(max_chunksize=1 << 16)
             held = []
 
 
-def count_windows(documents: DataFrame, filters: list[np.ndarray]) -> DataFrame:
-    """Windows of two to five words, padded with null, and their number.
+def count_pairs(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Windows of two frequent words, and their number ``a``.
 
-    A window begins with a frequent pair and goes on while its last three words are frequent.
+    Pairs are by far the most sequences, so a task adds up equal ones before it passes them on.
     """
+    base = vocabulary.base
+
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in by_language(batches):
-            found = Sequences(lang, words, filters)
-            _, pairs, threes = found.frequent
-            starts = np.flatnonzero(pairs)
-            threes = np.append(threes, np.zeros(LONGEST, bool))
-            codes = np.full((len(starts), LONGEST), -1)
-            codes[:, 0], codes[:, 1] = found.codes[starts], found.codes[starts + 1]
-            inside = np.ones(len(starts), bool)
-            for lead in range(2, LONGEST):
-                inside &= threes[starts + lead - 2]
-                codes[inside, lead] = found.codes[starts[inside] + lead]
-            codes, counts = np.unique(codes, axis=0, return_counts=True)
-            distinct = pa.array(found.distinct, pa.binary())
-            columns = [distinct.take(pa.array(column, mask=column < 0)).cast(pa.string()) for column in codes.T]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(codes), pa.string()), *columns, pa.array(counts)], ["lang", *WINDOW, "n"])
+        for numbers in vocabulary.numbered(batches):
+            pairs, counted = longer_sequences(numbers, base, [])
+            pairs = pairs[counted]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.ones(len(pairs), np.int64))], ["pair", "n"])
+
+    pairs = (documents.mapInArrow(lambda batches: summed(over_partition(batches)), "pair BIGINT, n BIGINT")
+             .groupBy("pair").agg(F.sum("n").alias("a")))
+    return pairs.select(F.expr(f"pair div {base}").alias("w1"), (F.col("pair") % base).alias("w2"),
+                        *(F.lit(0).cast("long").alias(name) for name in WINDOW[2:]), "a")
+
+
+def count_windows(documents: DataFrame, vocabulary: Vocabulary, filters: list[np.ndarray]) -> DataFrame:
+    """Windows one word longer than the last of ``filters`` knows, padded with 0, and their number ``a``.
+
+    Where the words of a window of four go on with a frequent three, it has the fifth word as well.
+    Each place in the text gives one row at most and Spark adds them up, so rows grow with the text alone,
+    not with the number of tasks times that of frequent phrases.
+    """
+    base, size = vocabulary.base, len(filters) + 2
+
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for numbers in vocabulary.numbered(batches):
+            _, counted = longer_sequences(numbers, base, filters)
+            starts = np.flatnonzero(counted)
+            columns = [numbers[starts + lead] for lead in range(size)]
+            if size == LONGEST - 1:
+                goes_on = np.append(counted, False)[starts + 1]
+                columns.append(np.where(goes_on, np.append(numbers, 0)[starts + size], 0))
+            columns += [np.zeros(len(starts), np.int64)] * (LONGEST - len(columns))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], WINDOW)
 
-    fields = ", ".join(f"{name} STRING" for name in ["lang", *WINDOW])
-    return documents.mapInArrow(lambda batches: summed(over_partition(batches)), f"{fields}, n BIGINT")
+    fields = ", ".join(f"{name} BIGINT" for name in WINDOW)
+    return documents.mapInArrow(over_partition, fields).groupBy(*WINDOW).agg(F.count("*").alias("a"))
 
 
 def joined(words: Column) -> Column:
@@ -169,16 +210,19 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> tuple[
     words = (documents.mapInArrow(count_words, "lang STRING, word STRING, n BIGINT")
              .groupBy("lang", "word").agg(F.sum("n").alias("n"))
              .where((F.col("n") >= min_count) | F.col("word").isNull()).checkpoint())
-    filters = [bits_of(words.where("word IS NOT NULL").select(F.xxhash64("lang", "word").alias("hash")))]
-    for _ in ("pairs", "threes"):
-        filters.append(bits_of(count_longer(documents, list(filters)).where(F.col("n") >= min_count)))
-    rolled = (count_windows(documents, filters)
-              .rollup("lang", *WINDOW).agg(F.sum("n").alias("a"), F.grouping_id().alias("summed_up")))
-    # Padding ends a window, so a beginning is a phrase only if its last column holds a word.
-    beginning = F.array_compact(F.array(*WINDOW))
-    phrases = (rolled.where(F.col("a") >= min_count).withColumn("words", beginning)
-               .where((F.size("words") > 1) & (F.expr("shiftleft(summed_up + 1, size(words))") == 1 << LONGEST)))
-    return words, phrases.select("lang", "words", "a").checkpoint()
+    vocabulary = vocabulary_of(words.where("word IS NOT NULL"))
+    frequent = F.col("a") >= min_count
+    pairs = count_pairs(documents, vocabulary).where(frequent).checkpoint()
+    filters = [bits_of(pairs, 2, vocabulary.base)]
+    threes = count_windows(documents, vocabulary, list(filters)).where(frequent).checkpoint()
+    filters.append(bits_of(threes, 3, vocabulary.base))
+    # All windows with the same four words, whatever follows, count for these four.
+    longer = (count_windows(documents, vocabulary, filters)
+              .groupingSets([WINDOW[:4], WINDOW], *WINDOW).agg(F.sum("a").alias("a"))
+              .where(frequent & (F.col("w5").isNull() | (F.col("w5") > 0))).fillna(0, ["w5"]))
+    phrases = (pairs.unionByName(threes).unionByName(longer)
+               .mapInArrow(vocabulary.named, "lang STRING, words ARRAY<STRING>, a BIGINT"))
+    return words, phrases.checkpoint()
 
 
 def collocations(documents: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:

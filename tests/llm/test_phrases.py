@@ -82,3 +82,26 @@ def test_a_task_passes_on_each_window_once():
     held = list(phrases.summed(iter(slices), most=3))
     assert len(held) == 2 and sum(sum(batch["n"].to_pylist()) for batch in held) == 10
     assert list(phrases.summed(iter([]))) == []
+
+
+def test_windows_grow_with_the_text(spark, monkeypatch):
+    """Four times the text, with four times the phrases and tasks, may not give sixteen times the rows."""
+    frames = type(spark.range(1))
+    steps, map_in_arrow = [], frames.mapInArrow
+
+    def recorded(frame, *args, **options):
+        steps.append(map_in_arrow(frame, *args, **options))
+        return steps[-1]
+
+    monkeypatch.setattr(frames, "mapInArrow", recorded)
+
+    def rows_after_pairs(kinds, tasks):
+        text = " ".join(f"a{i} b{i}. c{i} d{i} e{i} f{i} g{i}." for i in range(kinds))
+        texts = spark.range(0, tasks, 1, tasks).selectExpr("'en' lang", f"repeat('{text} ', {16 // tasks}) text")
+        steps.clear()
+        # Each phrase occurs 16 times, and every task holds all of them.
+        _, found = phrases.frequent_phrases(texts, min_count=16)
+        assert found.count() == 11 * kinds
+        return sum(step.count() for step in steps[2:])
+
+    assert rows_after_pairs(200, 16) <= 4 * rows_after_pairs(50, 4)
